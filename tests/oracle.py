@@ -53,12 +53,22 @@ def same_value(a, b, tol: float) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_df, data_dir: str, sql: str, key: list[str], tol: float = 1e-6,
-                     allow_empty: bool = False) -> int:
-    """Spark rows equal DuckDB rows, matched on ``key``; returns the row count."""
+def assert_same_rows(spark_df, data_dir: str, sql: str, key: list[str] | None,
+                     tol: float = 1e-6, allow_empty: bool = False) -> int:
+    """Spark rows equal DuckDB rows, matched on ``key``; returns the row count.
+
+    With ``key=None`` the two results are compared as multisets of rows.
+    """
     cols, rows = duckdb_rows(data_dir, sql)
     got = spark_df.select(*cols).collect()
     assert allow_empty or rows, "oracle returned no rows"
+    if key is None:
+        want = sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+        have = sorted((tuple(_norm(v) for v in r) for r in got), key=_key)
+        assert len(want) == len(have), f"spark {len(have)} rows, duckdb {len(want)}"
+        for h, w in zip(have, want):
+            assert all(same_value(a, b, tol) for a, b in zip(h, w)), f"spark {h} duckdb {w}"
+        return len(rows)
     kidx = [cols.index(k) for k in key]
     want = {tuple(_norm(r[i]) for i in kidx): r for r in rows}
     have = {tuple(_norm(r[i]) for i in kidx): tuple(r) for r in got}
