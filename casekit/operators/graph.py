@@ -225,26 +225,32 @@ def path_nodes(parents: DataFrame, targets: DataFrame, max_rounds: int = 10_000)
     raise NoConvergence("path_nodes exceeded its round limit")
 
 
-def eigenvector_centrality(vertices: DataFrame, edges: DataFrame, tol: float = 1e-9,
-                           max_rounds: int = 5_000) -> DataFrame:
+def eigenvector_centrality(vertices: DataFrame, edges: DataFrame, tol: float = 1e-10,
+                           max_rounds: int = 500, steps_per_round: int = 10) -> DataFrame:
     """Principal eigenvector of A + I per graph, scaled so each graph's max is 1.
 
     ``vertices``: ``(g, id)``; ``edges``: ``(g, src, dst, w)`` listed in both
     directions for a symmetric matrix.  Power iteration by join and sum;
-    adding the identity keeps bipartite graphs (such as grids) from
-    oscillating.  Stops when no value moves by more than ``tol``.
+    adding the identity (as a self loop per vertex) keeps bipartite graphs
+    (such as grids) from oscillating.  Each multiplication is one join and
+    one sum over the edges; several run per round before the vector is
+    rescaled, checkpointed and compared with the last round.  Iteration
+    stops when no value moved by more than ``tol`` over a round.
     Returns ``(g, id, centrality)``.
     """
-    e = checkpoint(edges.select("g", "src", "dst", "w"))
+    loops = vertices.select("g", F.col("id").alias("src"), F.col("id").alias("dst"),
+                            F.lit(1.0).alias("w"))
+    e = checkpoint(edges.select("g", "src", "dst", "w").unionByName(loops))
     x = checkpoint(vertices.select("g", "id", F.lit(1.0).alias("x")))
     for _ in range(max_rounds):
-        spread = x.join(e, (x["g"] == e["g"]) & (x["id"] == e["src"])).select(
-            x["g"], F.col("dst").alias("id"), (F.col("x") * F.col("w")).alias("x"))
-        y = x.unionByName(spread).groupBy("g", "id").agg(F.sum("x").alias("x"))
+        y = x
+        for _ in range(steps_per_round):
+            y = y.join(e, (y["g"] == e["g"]) & (y["id"] == e["src"])).groupBy(
+                y["g"], F.col("dst").alias("id")).agg(F.sum(F.col("x") * F.col("w")).alias("x"))
         top = y.groupBy("g").agg(F.max("x").alias("m"))
-        y = y.join(top, "g").select("g", "id", F.when(F.col("m") > 0, F.col("x") / F.col("m"))
-                                    .otherwise(F.lit(1.0)).alias("x"))
-        y = checkpoint(y)
+        y = checkpoint(y.join(top, "g").select(
+            "g", "id", F.when(F.col("m") > 0, F.col("x") / F.col("m")).otherwise(F.lit(1.0))
+            .alias("x")))
         moved = y.alias("n").join(x.alias("o"), ["g", "id"]).agg(
             F.max(F.abs(F.col("n.x") - F.col("o.x")))).first()[0]
         x = y
