@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 
 from casekit.session import checkpoint
 
+# Each probe looks at the 3^d cells around it, so the grid search is only
+# used for a handful of features.
+MAX_GRID_DIMS = 6
+
 
 def _dist(xs: list[str], ys: list[str]):
     total = F.lit(0.0)
@@ -42,6 +46,9 @@ def nearest_neighbors(df: DataFrame, id_col: str, cols: list[str], k: int,
     ignored.  Returns ``(id, nbr, dist, rank)`` with rank 1..k.
     """
     d = len(cols)
+    if d > MAX_GRID_DIMS:
+        raise ValueError(f"exact grid search covers at most {MAX_GRID_DIMS} features, got {d}; "
+                         "reduce the features first")
     xs = [f"x{i}" for i in range(d)]
     rows = df.select(F.col(id_col).alias("id"),
                      *[F.col(c).cast("double").alias(x) for c, x in zip(cols, xs)])
