@@ -205,21 +205,24 @@ def min_cost_relaxation(edges: DataFrame, sources: DataFrame, max_rounds: int =
 def path_nodes(parents: DataFrame, targets: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Walk parent pointers back from each target to its search source.
 
-    ``parents``: ``(g, search, node, parent)``; ``targets``: ``(g, search, node)``.
-    Returns ``(g, search, step, node)`` with step 0 at the source.
+    ``parents``: ``(g, search, node, parent)``; ``targets``: ``(g, search, node)``
+    plus any columns that tell targets of one search apart (they are carried
+    along).  Returns those key columns with ``step`` (0 at the source) and
+    ``node``.
     """
+    keys = ["g", "search"] + [c for c in targets.columns if c not in ("g", "search", "node")]
     p = checkpoint(parents.select("g", "search", "node", "parent"))
-    cur = targets.select("g", "search", "node", F.lit(0).alias("back"))
+    cur = targets.select(*keys, "node", F.lit(0).alias("back"))
     found = [cur]
     for _ in range(max_rounds):
         nxt = cur.join(p, ["g", "search", "node"]).where(F.col("parent").isNotNull()).select(
-            "g", "search", F.col("parent").alias("node"), (F.col("back") + 1).alias("back"))
+            *keys, F.col("parent").alias("node"), (F.col("back") + 1).alias("back"))
         nxt = checkpoint(nxt)
         if nxt.isEmpty():
             walked = _union_all(found)
-            total = walked.groupBy("g", "search").agg(F.max("back").alias("n"))
-            return walked.join(total, ["g", "search"]).select(
-                "g", "search", (F.col("n") - F.col("back")).cast("int").alias("step"), "node")
+            total = walked.groupBy(*keys).agg(F.max("back").alias("n"))
+            return walked.join(total, keys).select(
+                *keys, (F.col("n") - F.col("back")).cast("int").alias("step"), "node")
         found.append(nxt)
         cur = nxt
     raise NoConvergence("path_nodes exceeded its round limit")

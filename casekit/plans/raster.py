@@ -51,11 +51,11 @@ def route_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
     Requests whose target cannot be reached have no rows.
     """
     req, best = _relaxed(cells, requests)
-    targets = req.select("g", "search", F.col("target").alias("node")).join(
+    targets = req.select("g", "search", F.col("target").alias("node"), "target").join(
         best.select("g", "search", "node"), ["g", "search", "node"], "left_semi")
     steps = path_nodes(best.select("g", "search", "node", "parent"), targets)
-    out = steps.join(req.select("g", "search", "from_i", "from_j", "to_i", "to_j").distinct(),
-                     ["g", "search"])
+    out = steps.join(req.select("g", "search", "target", "from_i", "from_j", "to_i", "to_j")
+                     .distinct(), ["g", "search", "target"])
     return out.select(F.col("g").alias("grid_id"), "from_i", "from_j", "to_i", "to_j", "step",
                       cell_i(F.col("node")).alias("i"), cell_j(F.col("node")).alias("j"))
 

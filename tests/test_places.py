@@ -103,3 +103,22 @@ def test_haversine_known_distance(spark):
     row = spark.range(1).select(haversine_m(*[F.lit(v) for v in (0.0, 0.0, 0.0, 1.0)])
                                 .alias("d")).first()
     assert math.isclose(row["d"], 2 * math.pi * 6371008.8 / 360, rel_tol=1e-12)
+
+
+def test_route_cells_for_two_targets_of_one_origin(spark):
+    # made-up 3 x 3 raster with a slow centre; two requests share the origin
+    from casekit.plans.raster import cheapest_routes, route_cells
+
+    cells = spark.createDataFrame([(1, i, j, 0.1 if (i, j) == (1, 1) else 1.0)
+                                   for i in range(3) for j in range(3)],
+                                  "grid_id long, i long, j long, value double")
+    req = spark.createDataFrame([(1, 0, 0, 2, 2), (1, 0, 0, 0, 2)],
+                                "grid_id long, from_i long, from_j long, to_i long, to_j long")
+    costs = {(r["to_i"], r["to_j"]): (r["cost"], r["hops"]) for r in cheapest_routes(cells, req).collect()}
+    assert costs[(0, 2)] == (2.0, 2)
+    assert abs(costs[(2, 2)][0] - (2 + math.sqrt(2))) < 1e-9 and costs[(2, 2)][1] == 3
+    routes = {}
+    for r in route_cells(cells, req).collect():
+        routes.setdefault((r["to_i"], r["to_j"]), []).append((r["step"], r["i"], r["j"]))
+    assert [c[1:] for c in sorted(routes[(0, 2)])] == [(0, 0), (0, 1), (0, 2)]
+    assert len(routes[(2, 2)]) == 4 and (1, 1) not in [c[1:] for c in routes[(2, 2)]]
