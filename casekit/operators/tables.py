@@ -33,13 +33,13 @@ def sink_predictions_csv(df: DataFrame, path: str, key: str | None = None,
     """
     pred = F.floor(prediction).cast("long") if as_integer else F.col(prediction)
     out = df.select(key, pred.alias(prediction)) if key else df.withColumn(prediction, pred)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def sink_delimited(df: DataFrame, path: str, fields: list[str], sep: str = " | ") -> None:
     """Rows of the chosen fields joined by ``sep`` with a header; missing values are empty."""
     df.select(*[F.coalesce(F.col(f).cast("string"), F.lit("")).alias(f) for f in fields]).write.mode(
-        "overwrite").option("sep", sep).option("header", True).option("emptyValue", "").csv(path)
+        "errorifexists").option("sep", sep).option("header", True).option("emptyValue", "").csv(path)
 
 
 def select_design(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None,

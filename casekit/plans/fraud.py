@@ -63,7 +63,7 @@ def fraud_design(spark: SparkSession, data_dir: str, vocab_path: str | None = No
     signals = _signals(spark, data_dir)
     vocab_df = signal_vocabulary(signals)
     if vocab_path:
-        vocab_df.select("key", "column").write.mode("overwrite").parquet(vocab_path)
+        vocab_df.select("key", "column").write.mode("errorifexists").parquet(vocab_path)
         vocab_df = spark.read.parquet(vocab_path)
     vocab = [(r["key"], r["column"]) for r in
              vocab_df.orderBy("key").select("key", "column").collect()]

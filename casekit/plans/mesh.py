@@ -96,7 +96,7 @@ def mesh_network_report(spark: SparkSession, data_dir: str, out_path: str | None
     vertices, lifted, _ = _node_links(spark, data_dir)
     report = network_health(vertices, node_pairs(lifted))
     path = out_path or scratch_path(spark, "mesh-report")
-    report.write.mode("overwrite").json(path)
+    report.write.mode("errorifexists").json(path)
     return spark.read.schema(REPORT_SCHEMA).json(path)
 
 
