@@ -148,3 +148,8 @@ lifted AS (SELECT o.owner AS s, l.node AS d, l.mcs FROM links l JOIN owners o ON
 SELECT least(s, d) AS a, greatest(s, d) AS b, max(mcs) AS weight, count(*) AS n_links
 FROM lifted WHERE s <> d GROUP BY 1, 2
 """
+
+MESH_REPORT_REJECTS_SQL = _REPAIRED_SQL.split("\np AS")[0].rstrip(",\n") + """
+SELECT node, CASE WHEN blob IS NULL THEN 'missing' ELSE 'invalid_json' END AS reason
+FROM r WHERE blob IS NULL OR NOT json_valid(j)
+"""
