@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casekit.session import checkpoint
+from casekit.session import checkpoint, materialize
 
 
 class NoConvergence(RuntimeError):
@@ -28,36 +28,35 @@ def symmetric_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "id",
-                         src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+                         src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
-    Minimum-label propagation with pointer jumping: each round a vertex
-    takes the smallest label among itself and its neighbours, then jumps to
-    the label of its label.  Labels only decrease, and jumping doubles the
-    distance covered per round on long chains, so the number of rounds grows
-    with the logarithm of the component diameter rather than the diameter.
+    Each round, both ends of an edge learn each other's label, and so does the
+    vertex that the end's own label names; every vertex also takes the label
+    of its label.  Whole groups therefore merge at once, and a chain settles
+    in about as many rounds as its length has binary digits.  Labels only
+    decrease, so the loop ends by itself.
 
     Returns ``(id, component)``; isolated vertices are their own component.
     """
-    adj = checkpoint(symmetric_edges(edges, src, dst))
-    labels = checkpoint(
+    adj = materialize(symmetric_edges(edges, src, dst), "components-edges")
+    labels = materialize(
         vertices.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull())
-        .distinct().withColumn("lab", F.col("id")))
-    for _ in range(max_rounds):
-        offers = adj.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "lab")
-        best = labels.unionByName(offers).groupBy("id").agg(F.min("lab").alias("lab"))
-        hop = best.select(F.col("id").alias("lab"), F.col("lab").alias("lab2"))
-        jumped = best.join(hop, "lab", "left").select(
-            "id", F.least("lab", F.coalesce("lab2", "lab")).alias("lab"))
-        jumped = checkpoint(jumped)
-        changed = jumped.alias("n").join(labels.alias("o"), "id").where(
-            F.col("n.lab") != F.col("o.lab")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        .distinct().select("id", F.col("id").alias("lab")), "components-labels")
+    while True:
+        ends = (adj.join(labels.select(F.col("id").alias("src"), F.col("lab").alias("own")), "src")
+                .join(labels.select(F.col("id").alias("dst"), F.col("lab").alias("lab")), "dst")
+                .where(F.col("lab") < F.col("own")))
+        offers = ends.select(F.explode(F.array("src", "own")).alias("id"), "lab")
+        hops = (labels.where(F.col("lab") != F.col("id")).select("id", F.col("lab").alias("via"))
+                .join(labels.select(F.col("id").alias("via"), "lab"), "via").select("id", "lab"))
+        none = F.lit(None).cast(labels.schema["lab"].dataType)
+        merged = (labels.select("id", "lab", F.col("lab").alias("old"))
+                  .unionByName(offers.unionByName(hops).withColumn("old", none))
+                  .groupBy("id").agg(F.min("lab").alias("lab"), F.max("old").alias("old")))
+        labels = materialize(merged, "components-labels")
+        if labels.where(F.col("lab") != F.col("old")).isEmpty():
             return labels.select(F.col("id").alias(id_col), F.col("lab").alias("component"))
-    raise NoConvergence(f"connected_components did not settle in {max_rounds} rounds")
 
 
 def bfs_levels(edges: DataFrame, roots: DataFrame, src: str = "src", dst: str = "dst",
