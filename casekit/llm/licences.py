@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,21 @@ def template_bigrams(text: str) -> list[str]:
     return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
 
 
+def telling_words(bigrams: list[str], threshold: float) -> list[str]:
+    """Words of which any passage that reaches ``threshold`` has one.
+
+    Such a passage shares at least threshold / (2 - threshold) of the
+    template's bigrams; without these words, that many don't remain.
+    """
+    spare, chosen, left = len(bigrams) * threshold / (2 - threshold), [], list(bigrams)
+    for word in sorted({w for b in bigrams for w in b.split()}, key=lambda w: (-len(w), w)):
+        if len(left) < spare:
+            break
+        chosen.append(word)
+        left = [b for b in left if word not in b.split()]
+    return chosen
+
+
 def licence_notices(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Lines and paragraphs of a text that state a licence.
@@ -50,7 +67,8 @@ def licence_notices(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     A passage's distinct word bigrams are compared with those of every
     template by the Dice coefficient.  Its number of bigrams bounds the best
     coefficient it can reach, so templates much shorter or longer aren't
-    compared.  Returns ``doc_id``, ``unit`` (line or paragraph), ``number``
+    compared; texts without any telling word of a template aren't even split.
+    Returns ``doc_id``, ``unit`` (line or paragraph), ``number``
     (from 0), ``licence`` and ``similarity`` of the best template, for each
     passage at or above ``threshold``; a one-line paragraph counts as a line.
     Null and empty texts have none.  No rows are shuffled.
@@ -63,30 +81,41 @@ def licence_notices(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
         F.transform(F.split(text, "\n"), lambda t, i: F.struct(F.lit("line").alias("unit"), i.alias("number"), t.alias("passage"))),
         F.filter(F.transform(F.split(text, r"\n[ \t\r]*\n"), lambda t, i: F.struct(
             F.lit("paragraph").alias("unit"), i.alias("number"), t.alias("passage"))), lambda u: u["passage"].contains("\n")))
-    passages = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).select(
+    telling = dict.fromkeys(word for _, bigrams in known for word in telling_words(bigrams, threshold))
+    hopeful = bound(F.lower(text), lambda t: reduce(lambda a, b: a | b, [t.contains(word) for word in telling]))
+    passages = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(hopeful).select(
         "doc_id", F.explode(units).alias("u")).select("doc_id", "u.*")
-    # Every bigram takes three characters at least; the words themselves are bounded below.
     words = F.filter(F.split(F.lower("passage"), "[^a-z0-9]+"), lambda w: w != "")
-    worded = passages.withColumn("words", words).where(F.size("words") > shortest)
-    pairs = F.array_distinct(F.zip_with(
-        F.slice("words", F.lit(1), F.size("words") - 1), F.slice("words", F.lit(2), F.size("words") - 1),
-        lambda a, b: F.concat_ws(" ", a, b)))
     every = F.array(*[F.lit(b) for b in dict.fromkeys(b for _, bigrams in known for b in bigrams)])
-    compared = worded.select("doc_id", "unit", "number", pairs.alias("pairs")).where(
-        F.size("pairs").between(shortest, longest) & F.arrays_overlap("pairs", every))
 
-    def dice(name: str, bigrams: list[str]) -> Column:
-        n = F.size("pairs")
-        shared = F.size(F.array_intersect("pairs", F.array(*[F.lit(b) for b in bigrams])))
+    def bigrams_of(words: Column) -> Column:
+        n = F.greatest(F.size(words) - 1, F.lit(0))
+        return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), n), F.slice(words, F.lit(2), n),
+                                           lambda a, b: F.concat_ws(" ", a, b)))
+
+    def dice(pairs: Column, name: str, bigrams: list[str]) -> Column:
+        n = F.size(pairs)
+        shared = F.size(F.array_intersect(pairs, F.array(*[F.lit(b) for b in bigrams])))
         near = n.between(len(bigrams) / slack, len(bigrams) * slack)
         return F.struct(F.when(near, 2 * shared / (n + len(bigrams))).otherwise(0.0).alias("similarity"),
                         F.lit(name).alias("licence"))
 
-    best = F.array_max(F.array(*[dice(name, bigrams) for name, bigrams in known]))
-    return compared.select("doc_id", "unit", "number", best.alias("best")).select(
+    def best(pairs: Column) -> Column:
+        possible = F.size(pairs).between(shortest, longest) & F.arrays_overlap(pairs, every)
+        return F.when(possible, F.array_max(F.array(*[dice(pairs, name, bigrams) for name, bigrams in known])))
+
+    def best_of_words(words: Column) -> Column:
+        return F.when(F.size(words) > shortest, bound(bigrams_of(words), best))
+
+    return passages.select("doc_id", "unit", "number", bound(words, best_of_words).alias("best")).select(
         "doc_id", "unit", "number", "best.licence", "best.similarity").where(F.col("similarity") >= threshold)
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def documents_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices found in the documents."""
     return licence_notices(read_table(spark, data_dir, "documents"))

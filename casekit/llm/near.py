@@ -17,6 +17,7 @@ from casekit.sources.tables import read_table
 TREES, DEPTH = 16, 4
 LEAST_DEPTH = 2
 REACH = 2
+NEAREST_ROWS = 4
 OVERLAP = 256
 MULTIPLIERS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -70,9 +71,9 @@ def sorted_orders(forest: DataFrame, turn: int) -> DataFrame:
 def neighbour_pairs(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Pairs of nodes of different components that are next to each other in a sorted order.
 
-    Within a component's run of rows, every row meets the next components on
-    both sides, as far as they share the first levels of the tree and their
-    sizes allow the similarity.
+    Rows near the end of a component's run meet the next components on that
+    side, as far as they share the first levels of the tree and their sizes
+    allow the similarity.
     """
     paths = np.frombuffer(b"".join(rows["path"]), dtype=">u4").reshape(len(rows), DEPTH)
     tree, node, size, component = (rows[c].to_numpy() for c in ("tree", "node", "size", "component"))
@@ -86,7 +87,7 @@ def neighbour_pairs(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
             b = edge[target[a]]
             near = (tree[a] == tree[b]) & (paths[a, :LEAST_DEPTH] == paths[b, :LEAST_DEPTH]).all(axis=1)
             near &= (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
-            near &= component[a] != component[b]
+            near &= (component[a] != component[b]) & (np.abs(a - b) <= NEAREST_ROWS)
             found.append(np.stack([np.minimum(node[a], node[b])[near], np.maximum(node[a], node[b])[near]]))
     pairs = np.unique(np.concatenate(found, axis=1), axis=1)
     return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
@@ -105,6 +106,13 @@ def candidates(forest: DataFrame, percent: int, turn: int = 0) -> DataFrame:
     return sorted_orders(forest, turn).mapInPandas(paired, "a long, b long").distinct()
 
 
+def one_each(pairs: DataFrame, turn: int) -> DataFrame:
+    """At most one pair, chosen at random, for each place of each node in the pairs."""
+    chance = F.xxhash64("a", "b", F.lit(turn))
+    by_b = pairs.groupBy("b").agg(F.min_by("a", chance).alias("a")).select("a", "b")
+    return by_b.unionByName(pairs.groupBy("a").agg(F.min_by("b", chance).alias("b"))).distinct()
+
+
 def likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs whose signatures agree often enough; one that should pass fails about once in 10 million."""
     chance, n = percent / 100, TREES * DEPTH
@@ -163,8 +171,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     trees = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), F.substring("signature", t * DEPTH * 4 + 1, DEPTH * 4).alias("path"))
                                 for t in range(TREES)]))
     forest = nodes.select("node", "size", trees.alias("t")).select("t.*", "node", "size", F.col("node").alias("component"))
-    pairs = materialize(likely(candidates(forest, percent), nodes, percent), "near-pairs")
+    every = materialize(candidates(forest, percent), "near-candidates")
+    pairs = materialize(likely(one_each(every, 0), nodes, percent), "near-pairs")
     met = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-met")
+    # Most copies have met another one by now; only pairs of nodes that have not are still of interest here.
+    others = [likely(every.join(met, every[end] == met["node"], "left_anti"), nodes, percent) for end in ("a", "b")]
+    met = materialize(met.unionByName(others[0].unionByName(others[1]).select(
+        F.explode(F.array("a", "b")).alias("node"))).distinct(), "near-met")
 
     def as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -175,22 +188,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         as_sets, "node long, shingles binary"), "near-sets")
     forest = materialize(forest.drop("component").join(met, "node", "left_semi"), "near-forest")
     labels = met.select("node", F.col("node").alias("component"))
-    # A first look at one neighbour each joins most copies, so that few pairs are left to confirm.
-    pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    # The first look, at few neighbours each, joins most copies; from then on all neighbours are tried.
     tried, turn = None, 0
     while True:
         results = materialize(confirmed(pairs, sets, percent), "near-links")
         links = materialize(results.where("linked").join(labels.toDF("a", "src"), "a").join(labels.toDF("b", "dst"), "b")
                             .select("src", "dst").distinct(), "near-merges")
-        if links.isEmpty() and turn:
+        found_none = links.isEmpty()
+        if found_none and turn:
             break
-        merged = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
-        labels = materialize(labels.join(merged.toDF("component", "least"), "component", "left").select(
-            "node", F.coalesce("least", "component").alias("component")), "near-labels")
+        if not found_none:
+            merged = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
+            labels = materialize(labels.join(merged.toDF("component", "least"), "component", "left").select(
+                "node", F.coalesce("least", "component").alias("component")), "near-labels")
         tried = results.select("a", "b") if tried is None else tried.unionByName(results.select("a", "b"))
         turn += 1
-        pairs = likely(candidates(forest.join(labels, "node"), percent, turn), nodes, percent).join(
-            tried, ["a", "b"], "left_anti")
+        pairs = candidates(forest.join(labels, "node"), percent, turn)
+        pairs = likely(pairs, nodes, percent).join(tried, ["a", "b"], "left_anti")
     found = materialize(nodes.join(labels, "node").select("set_key", "component"), "near-components")
     own = nodes.select("set_key", F.col("node").alias("first"))
     return sketched.join(own, "set_key", "left").join(found, "set_key", "left").select(
