@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from casekit.functions.stats import normal_cdf, prob_beta_greater
 
-# Above this many successes the exact sum (one term per success) is replaced
-# by a normal approximation of both beta posteriors.
-EXACT_SUCCESS_LIMIT = 10_000
+# Where successes and failures of both arms all exceed this, both posteriors are
+# so close to normal that their normal approximation is used.
+EXACT_LIMIT = 100_000
 
 
 def funnel_transitions(funnel: DataFrame) -> DataFrame:
@@ -28,13 +28,14 @@ def funnel_transitions(funnel: DataFrame) -> DataFrame:
         (F.col("n_from") - F.col("successes")).cast("long").alias("failures"))
 
 
-def ab_win_probability(funnel: DataFrame, exact_limit: int = EXACT_SUCCESS_LIMIT) -> DataFrame:
+def ab_win_probability(funnel: DataFrame, exact_limit: int = EXACT_LIMIT) -> DataFrame:
     """P(A > B) for conversion rates A, B of every arm pair (arm_a < arm_b).
 
     With uniform priors, A ~ Beta(1 + successes, 1 + failures).  The exact
-    probability is a finite sum with one term per success of arm A; the
-    terms are exploded into rows so the sum runs in parallel.  Beyond
-    ``exact_limit`` successes a normal approximation is used.
+    probability is a finite sum with one term per success of arm A.  Swapping
+    the arms, or successes with failures, turns it into a sum over any of the
+    four counts, so the smallest is used.  The terms are exploded into rows so
+    the sum runs in parallel.
     Returns ``(arm_a, arm_b, from_stage, to_stage, p_a_better)``.
     """
     t = funnel_transitions(funnel)
@@ -47,12 +48,18 @@ def ab_win_probability(funnel: DataFrame, exact_limit: int = EXACT_SUCCESS_LIMIT
     keys = ["arm_a", "arm_b", "from_stage", "to_stage"]
     pairs = a.join(b, ["from_stage", "to_stage"]).where(F.col("arm_a") < F.col("arm_b"))
 
-    exact = pairs.where(F.col("a") - 1 <= exact_limit).select(
-        *keys, "a", "b", "c", "d",
-        F.explode(F.sequence(F.lit(0), (F.col("a") - 1).cast("int"))).alias("i"))
-    exact = exact.groupBy(*keys).agg(F.sum(prob_beta_greater(
-        F.col("a"), F.col("b"), F.col("c"), F.col("d"), F.col("i").cast("double")))
-        .alias("p_a_better"))
+    least = F.least("a", "b", "c", "d")
+    sides = [("a", "b", "c", "d", False), ("c", "d", "a", "b", True), ("d", "c", "b", "a", False), ("b", "a", "d", "c", True)]
+    turned = None
+    for a1, b1, c1, d1, opposite in sides:
+        side = F.struct(F.col(a1).alias("a"), F.col(b1).alias("b"), F.col(c1).alias("c"), F.col(d1).alias("d"),
+                        F.lit(opposite).alias("opposite"))
+        turned = F.when(F.col(a1) == least, side) if turned is None else turned.when(F.col(a1) == least, side)
+    exact = pairs.where(least - 1 <= exact_limit).select(*keys, turned.alias("s")).select(
+        *keys, "s.*", F.explode(F.sequence(F.lit(0), (F.col("s.a") - 1).cast("int"))).alias("i"))
+    exact = exact.groupBy(*keys, "opposite").agg(F.sum(prob_beta_greater(
+        F.col("a"), F.col("b"), F.col("c"), F.col("d"), F.col("i").cast("double"))).alias("p"))
+    exact = exact.select(*keys, F.when(F.col("opposite"), 1 - F.col("p")).otherwise(F.col("p")).alias("p_a_better"))
 
     def mean(x, y):
         return x / (x + y)
@@ -60,7 +67,7 @@ def ab_win_probability(funnel: DataFrame, exact_limit: int = EXACT_SUCCESS_LIMIT
     def var(x, y):
         return x * y / ((x + y) * (x + y) * (x + y + F.lit(1.0)))
 
-    approx = pairs.where(F.col("a") - 1 > exact_limit).select(
+    approx = pairs.where(least - 1 > exact_limit).select(
         *keys, normal_cdf((mean(F.col("a"), F.col("b")) - mean(F.col("c"), F.col("d")))
                           / F.sqrt(var(F.col("a"), F.col("b")) + var(F.col("c"), F.col("d"))))
         .alias("p_a_better"))
