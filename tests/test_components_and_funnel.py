@@ -43,7 +43,7 @@ def test_win_probability(spark, counts):
 
 
 def test_every_held_out_trip_gets_a_duration(spark, sf001):
-    scored = duration_model_scoring(spark, sf001)
+    scored = duration_model_scoring(spark, sf001, values={"maxDepth": [5]})
     trips = duration_features(spark, sf001)
     unfinished = trips.where("duration_s is null or duration_s not between 1 and 86400")
     assert scored.where("predicted_duration_s is null").isEmpty()
