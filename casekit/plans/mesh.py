@@ -24,13 +24,19 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_reports(read_table(spark, data_dir, "peer_links").select("node", "blob"))
 
 
-def mesh_link_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def mesh_link_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """One row per reporting interface and peer with its modulation index and quality.
 
-    Links without a modulation index carry mcs 0 and count as bad; reports
-    that are not valid JSON are left out (see :func:`mesh_report_rejects`).
+    Links without a modulation index carry mcs 0 and count as bad.  They are
+    written as JSON to ``bad-links`` under ``out_path``, and reports that are not
+    valid JSON, with node and reason, to ``rejects``.
     """
-    return flatten_links(_parsed(spark, data_dir))
+    parsed = checkpoint(_parsed(spark, data_dir))
+    links = flatten_links(parsed)
+    path = out_path or scratch_path(spark, "mesh-links")
+    report_rejects(parsed).select("node", "reason").write.mode("errorifexists").json(f"{path}/rejects")
+    links_without_mcs(links).write.mode("errorifexists").json(f"{path}/bad-links")
+    return links
 
 
 def mesh_report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +44,9 @@ def mesh_report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_rejects(_parsed(spark, data_dir)).select("node", "reason")
 
 
-def mesh_bad_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def links_without_mcs(links: DataFrame) -> DataFrame:
     """Links whose bitrate names no modulation index."""
-    return mesh_link_table(spark, data_dir).where(
-        F.regexp_extract(F.coalesce("rx_bitrate", F.lit("")), r"VHT-MCS \d", 0) == "")
+    return links.where(F.regexp_extract(F.coalesce("rx_bitrate", F.lit("")), r"VHT-MCS \d", 0) == "")
 
 
 def _node_links(spark: SparkSession, data_dir: str):
@@ -90,13 +95,16 @@ def mesh_network_report(spark: SparkSession, data_dir: str, out_path: str | None
                         ) -> DataFrame:
     """Networks, members and health verdicts, written as JSON and read back.
 
+    Links whose peer belongs to no reporting node are written beside the
+    report, to the same path with ``-unknown-peers`` added.
     The collected member list of one network is bounded by the mesh size
     (a few dozen radios), not by the data.
     """
-    vertices, lifted, _ = _node_links(spark, data_dir)
+    vertices, lifted, rejects = _node_links(spark, data_dir)
     report = network_health(vertices, node_pairs(lifted))
     path = out_path or scratch_path(spark, "mesh-report")
     report.write.mode("errorifexists").json(path)
+    rejects.write.mode("errorifexists").json(f"{path}-unknown-peers")
     return spark.read.schema(REPORT_SCHEMA).json(path)
 
 

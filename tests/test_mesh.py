@@ -59,3 +59,12 @@ def test_network_report_matches_python(spark, which, request, tmp_path):
     assert got == want
     if which == "sf001":
         assert {v for _, _, v in want.values()} == {"single_node", "connected", "broken"}
+
+
+def test_link_table_writes_rejects_and_links_without_mcs(spark, odd_dir, tmp_path):
+    links = M.mesh_link_table(spark, odd_dir, out_path=str(tmp_path / "links")).collect()
+    bad = spark.read.schema("node long, src string, dst string").json(str(tmp_path / "links" / "bad-links")).collect()
+    assert {tuple(r) for r in bad} == {(r["node"], r["src"], r["dst"]) for r in links
+                                       if "VHT-MCS" not in (r["rx_bitrate"] or "")}
+    rejects = spark.read.schema("node long, reason string").json(str(tmp_path / "links" / "rejects"))
+    assert sorted(map(str, rejects.collect())) == sorted(map(str, M.mesh_report_rejects(spark, odd_dir).collect()))
