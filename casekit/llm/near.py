@@ -39,22 +39,28 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, width: int) -> DataFrame:
-    """``n_shingles``, a 128-bit key of the shingle set, and the signature of every text."""
+    """``n_shingles``, a 128-bit key of the shingle set, and the signature of every text.
+
+    ``marks`` holds the lowest byte of each signature value, to estimate similarity with.
+    """
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [t.encode() for t in batch["text"]]
-            keys, sizes, signed = [], [], []
+            keys, sizes, signed, marks = [], [], [], []
             for first, last in in_pieces(texts):
                 sets = list(shingle_sets(texts[first:last], width))
                 full = [s for s in sets if len(s)]
                 rows = iter(signatures(full) if full else [])
+                own = [next(rows) if len(s) else None for s in sets]
                 sizes += [len(s) for s in sets]
-                signed += [next(rows).tobytes() if len(s) else None for s in sets]
+                signed += [None if values is None else values.tobytes() for values in own]
+                marks += [None if values is None else values.astype(np.uint8).tobytes() for values in own]
                 keys += [np.array([s.sum(), mix(s).sum()]).tobytes() if len(s) else None for s in sets]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_key": keys, "signature": signed})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_key": keys, "signature": signed,
+                                "marks": marks})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInPandas(sketched, f"doc_id {kind}, n_shingles long, set_key binary, signature binary")
+    return docs.mapInPandas(sketched, f"doc_id {kind}, n_shingles long, set_key binary, signature binary, marks binary")
 
 
 def sorted_orders(forest: DataFrame, turn: int) -> DataFrame:
@@ -72,9 +78,13 @@ def neighbour_pairs(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Pairs of nodes of different components that are next to each other in a sorted order.
 
     Rows near the end of a component's run meet the next components on that
-    side, as far as they share the first levels of the tree and their sizes
-    allow the similarity.
+    side, as far as they share the first levels of the tree, their sizes allow
+    the similarity and their signatures agree often enough; a pair that should
+    pass fails about once in 10 million.
     """
+    chance, n = percent / 100, TREES * DEPTH
+    least = n * chance - 5.5 * (n * chance * (1 - chance)) ** 0.5
+    marks = np.frombuffer(b"".join(rows["marks"]), dtype=np.uint8).reshape(len(rows), n)
     paths = np.frombuffer(b"".join(rows["path"]), dtype=">u4").reshape(len(rows), DEPTH)
     tree, node, size, component = (rows[c].to_numpy() for c in ("tree", "node", "size", "component"))
     run = np.cumsum(np.append(True, component[1:] != component[:-1])) - 1
@@ -88,7 +98,9 @@ def neighbour_pairs(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
             near = (tree[a] == tree[b]) & (paths[a, :LEAST_DEPTH] == paths[b, :LEAST_DEPTH]).all(axis=1)
             near &= (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
             near &= (component[a] != component[b]) & (np.abs(a - b) <= NEAREST_ROWS)
-            found.append(np.stack([np.minimum(node[a], node[b])[near], np.maximum(node[a], node[b])[near]]))
+            a, b = a[near], b[near]
+            alike = (marks[a] == marks[b]).sum(axis=1) >= least
+            found.append(np.stack([np.minimum(node[a], node[b])[alike], np.maximum(node[a], node[b])[alike]]))
     pairs = np.unique(np.concatenate(found, axis=1), axis=1)
     return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
 
@@ -113,21 +125,6 @@ def one_each(pairs: DataFrame, turn: int) -> DataFrame:
     return by_b.unionByName(pairs.groupBy("a").agg(F.min_by("b", chance).alias("b"))).distinct()
 
 
-def likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose signatures agree often enough; one that should pass fails about once in 10 million."""
-    chance, n = percent / 100, TREES * DEPTH
-    least = n * chance - 5.5 * (n * chance * (1 - chance)) ** 0.5
-
-    def agree(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch[c]), dtype=np.uint32).reshape(-1, n) for c in ("one", "two"))
-            yield batch.loc[(one == two).sum(axis=1) >= least, ["a", "b"]]
-
-    return (pairs.join(sketches.select(F.col("node").alias("a"), F.col("signature").alias("one")), "a")
-            .join(sketches.select(F.col("node").alias("b"), F.col("signature").alias("two")), "b")
-            .mapInPandas(agree, "a long, b long"))
-
-
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs with whether their whole shingle sets are similar enough."""
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -166,18 +163,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sketched = materialize(sketch(texts, width), "near-sketches")
     nodes = materialize(sketched.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature")),
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature"),
+        F.first("marks").alias("marks")),
         "near-nodes")
     trees = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), F.substring("signature", t * DEPTH * 4 + 1, DEPTH * 4).alias("path"))
                                 for t in range(TREES)]))
-    forest = nodes.select("node", "size", trees.alias("t")).select("t.*", "node", "size", F.col("node").alias("component"))
+    forest = nodes.select("node", "size", "marks", trees.alias("t")).select(
+        "t.*", "node", "size", "marks", F.col("node").alias("component"))
     every = materialize(candidates(forest, percent), "near-candidates")
-    pairs = materialize(likely(one_each(every, 0), nodes, percent), "near-pairs")
-    met = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-met")
-    # Most copies have met another one by now; only pairs of nodes that have not are still of interest here.
-    others = [likely(every.join(met, every[end] == met["node"], "left_anti"), nodes, percent) for end in ("a", "b")]
-    met = materialize(met.unionByName(others[0].unionByName(others[1]).select(
-        F.explode(F.array("a", "b")).alias("node"))).distinct(), "near-met")
+    pairs = one_each(every, 0)
+    met = materialize(every.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-met")
 
     def as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -203,8 +198,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
                 "node", F.coalesce("least", "component").alias("component")), "near-labels")
         tried = results.select("a", "b") if tried is None else tried.unionByName(results.select("a", "b"))
         turn += 1
-        pairs = candidates(forest.join(labels, "node"), percent, turn)
-        pairs = likely(pairs, nodes, percent).join(tried, ["a", "b"], "left_anti")
+        pairs = candidates(forest.join(labels, "node"), percent, turn).join(tried, ["a", "b"], "left_anti")
     found = materialize(nodes.join(labels, "node").select("set_key", "component"), "near-components")
     own = nodes.select("set_key", F.col("node").alias("first"))
     return sketched.join(own, "set_key", "left").join(found, "set_key", "left").select(
