@@ -113,55 +113,94 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _farthest(levels: DataFrame) -> DataFrame:
-    """Per search, the deepest node, smallest id on ties: ``(root, far, dist)``."""
-    return levels.groupBy("root").agg(
-        F.min_by("node", F.struct(-F.col("depth"), F.col("node"))).alias("far"),
-        F.max("depth").alias("dist"))
+def _longer(arm: Column, hops: Column | int) -> Column:
+    """``arm`` with ``hops`` more edges between its node and its end."""
+    return F.struct((arm["hops"] + hops).alias("hops"), arm["back"].alias("back"))
+
+
+def _hanging_arms(up: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Take leaves off a graph in which every node points at one node, until none is left.
+
+    ``up`` holds ``(id, up)``, ``up`` being ``id`` itself at a root.  An arm is
+    the way from a node down to the farthest node of one branch, as hops and
+    the negated end, so that the largest arm is the longest with the smallest
+    end.  Returns every arm of every node ``(id, arm)`` and the nodes that
+    remain, roots and cycles, with their longest arm ``(id, up, arm)``.
+    """
+    own = F.struct(F.lit(0).cast("long").alias("hops"), (-F.col("id")).alias("back"))
+    arms = [up.select("id", own.alias("arm"))]
+    left = checkpoint(up.select("id", "up", own.alias("arm")))
+    while True:
+        inner = left.where("up != id").select(F.col("up").alias("id"), F.lit(True).alias("inner")).distinct()
+        marked = left.join(inner, "id", "left")
+        sent = checkpoint(marked.where("inner is null and up != id").select(
+            F.col("up").alias("id"), _longer(F.col("arm"), 1).alias("arm")))
+        if sent.isEmpty():
+            return _union_all(arms), left
+        arms.append(sent)
+        longest = sent.groupBy("id").agg(F.max("arm").alias("new"))
+        left = checkpoint(marked.where("inner or up = id").join(longest, "id", "left").select(
+            "id", "up", F.greatest("arm", "new").alias("arm")))
+
+
+def _across_cycles(ring: DataFrame) -> DataFrame:
+    """For every node of a cycle, its longest arm and the best one up to half the cycle ahead.
+
+    ``ring`` holds ``(root, id, up, arm)``.  The nodes ahead are covered in
+    steps of 1, 2, 4 and so on, so a cycle of any length takes few rounds.
+    Returns ``(root, one, two)``.
+    """
+    half = ring.groupBy("root").agg(F.floor(F.count("*") / 2).alias("half")).where("half > 0")
+    ring = checkpoint(ring.join(half, "root"))
+    widest = ring.agg(F.max("half")).first()[0] or 0
+    none = F.lit(None).cast(ring.schema["arm"].dataType)
+    jumps = ring.select("id", F.col("up").alias("to"), F.col("arm").alias("best"))
+    walks = ring.select("root", "half", F.col("arm").alias("one"), F.col("up").alias("at"),
+                        F.lit(1).cast("long").alias("gone"), none.alias("two"))
+    for k in range(int(widest).bit_length()):
+        step = 1 << k
+        takes = F.col("half").bitwiseAND(F.lit(step)) != 0
+        walks = checkpoint(walks.join(jumps, walks["at"] == jumps["id"]).select(
+            "root", "half", "one", F.when(takes, F.col("to")).otherwise(F.col("at")).alias("at"),
+            (F.col("gone") + F.when(takes, step).otherwise(0)).alias("gone"),
+            F.when(takes, F.greatest("two", _longer(F.col("best"), F.col("gone")))).otherwise(F.col("two")).alias("two")))
+        ahead = jumps.select(F.col("id").alias("to"), F.col("to").alias("next"), F.col("best").alias("further"))
+        jumps = checkpoint(jumps.join(ahead, "to").select(
+            "id", F.col("next").alias("to"), F.greatest("best", _longer(F.col("further"), step)).alias("best")))
+    return walks.select("root", "one", "two")
 
 
 def tree_diameter(vertices_component: DataFrame, edges: DataFrame) -> DataFrame:
-    """Diameter of every component of an undirected graph with one or more edges.
+    """Longest shortest path of every component with an edge, where each node has one parent at most.
 
     ``vertices_component`` holds ``(id, component)`` from
-    :func:`connected_components`; ``edges`` holds ``(src, dst)``.
+    :func:`connected_components`; ``edges`` holds ``(src, dst)``, parent and
+    child, with whole-number ids.  Of several parents the smallest counts.
+    Edges without direction: two nodes that are each other's parent share one.
 
-    Sweeps, all components at once: a search from the smallest member finds
-    a far node x; a search from x gives the diameter D and the far end y;
-    a search from y completes the eccentricities ecc(v) = max(d(x,v), d(y,v))
-    (exact on trees).  The reported ends are the smallest node a whose
-    eccentricity is D and the smallest node at distance D from a, which is
-    the lexicographically smallest diametral pair.
+    A component is a tree, or a single cycle with trees on it.  The longest
+    path either turns at a node, joining its two longest arms, or runs along
+    the shorter side of the cycle between the arms of two of its nodes.  Of
+    equally long paths the one with the smallest ends is reported.
 
     Returns ``(tree_id, n_members, diameter_hops, end_a, end_b)``.
     """
-    comp = vertices_component.select(F.col("id").alias("node"), F.col("component").alias("root"))
-    e = checkpoint(symmetric_edges(edges))
-    with_edges = comp.join(e.select(F.col("src").alias("node")).distinct(), "node", "left_semi")
+    comp = vertices_component.select("id", F.col("component").alias("root"))
+    parents = edges.where("src is not null and src != dst").groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("up"))
+    up = checkpoint(comp.join(parents, "id", "left").select("id", F.coalesce("up", "id").alias("up")))
+    arms, ring = _hanging_arms(up)
+    first = checkpoint(arms.groupBy("id").agg(F.max("arm").alias("one")))
+    second = arms.join(first, "id").where(F.col("arm") != F.col("one")).groupBy("id").agg(
+        F.first("one").alias("one"), F.max("arm").alias("two"))
+    paths = second.join(comp, "id").select("root", "one", "two").unionByName(_across_cycles(ring.join(comp, "id")))
+    ends = (-F.col("one.back"), -F.col("two.back"))
+    longest = paths.select("root", F.struct(
+        (F.col("one.hops") + F.col("two.hops")).alias("hops"), (-F.least(*ends)).alias("a"),
+        (-F.greatest(*ends)).alias("b")).alias("path")).groupBy("root").agg(F.max("path").alias("path"))
     sizes = comp.groupBy("root").agg(F.count("*").alias("n_members"))
-    start = with_edges.groupBy("root").agg(F.min("node").alias("node"))
-
-    sweep0 = bfs_levels(e, start, undirected=True)
-    x = _farthest(sweep0).select("root", F.col("far").alias("node"))
-    sweep_x = checkpoint(bfs_levels(e, x, undirected=True))
-    y = _farthest(sweep_x).select("root", F.col("far").alias("node"), F.col("dist").alias("diam"))
-    sweep_y = checkpoint(bfs_levels(e, y.select("root", "node"), undirected=True))
-
-    ecc = sweep_x.select("root", "node", F.col("depth").alias("dx")).join(
-        sweep_y.select("root", "node", F.col("depth").alias("dy")), ["root", "node"])
-    ecc = ecc.select("root", "node", F.greatest("dx", "dy").alias("ecc"))
-    end_a = ecc.join(y.select("root", "diam"), "root").where(F.col("ecc") == F.col("diam")).groupBy(
-        "root").agg(F.min("node").alias("node"))
-    sweep_a = bfs_levels(e, end_a, undirected=True)
-    diam = y.select("root", "diam")
-    end_b = sweep_a.join(diam, "root").where(F.col("depth") == F.col("diam")).groupBy(
-        "root").agg(F.min("node").alias("end_b"))
-    return (end_a.withColumnRenamed("node", "end_a").join(end_b, "root").join(diam, "root")
-            .join(sizes, "root")
-            .select(F.col("root").alias("tree_id"), "n_members",
-                    F.col("diam").cast("int").alias("diameter_hops"),
-                    F.least("end_a", "end_b").alias("end_a"),
-                    F.greatest("end_a", "end_b").alias("end_b")))
+    return longest.join(sizes, "root").select(
+        F.col("root").alias("tree_id"), "n_members", F.col("path.hops").cast("int").alias("diameter_hops"),
+        (-F.col("path.a")).alias("end_a"), (-F.col("path.b")).alias("end_b"))
 
 
 def min_cost_relaxation(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000,
