@@ -7,6 +7,7 @@ applied inside tasks to one recording at a time with NumPy.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 
 def butterworth_lowpass(order: int, cutoff: float) -> tuple[np.ndarray, np.ndarray]:
@@ -32,29 +33,39 @@ def butterworth_lowpass(order: int, cutoff: float) -> tuple[np.ndarray, np.ndarr
     return b, a
 
 
+def butterworth_bandpass(order: int, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
+    """``(b, a)`` of a digital Butterworth band-pass filter with ``2 * order`` poles.
+
+    ``low`` and ``high`` are the -3 dB frequencies as fractions of the Nyquist
+    frequency.  Every pole of the low-pass prototype becomes a pair of poles
+    around the centre of the pre-warped band; the bilinear transform leaves
+    ``order`` zeros each at z = 1 and z = -1.
+    """
+    if not 0 < low < high < 1:
+        raise ValueError("cut-offs must satisfy 0 < low < high < 1")
+    fs2 = 4.0
+    first, last = fs2 * np.tan(np.pi * np.array([low, high]) / 2)
+    half = -np.exp(1j * np.pi * np.arange(-order + 1, order, 2) / (2 * order)) * (last - first) / 2
+    spread = np.sqrt(half ** 2 - first * last)
+    poles = np.concatenate([half + spread, half - spread])
+    gain = np.real(((last - first) * fs2) ** order / np.prod(fs2 - poles))
+    b = gain * np.poly(np.repeat([1.0, -1.0], order))
+    return b, np.real(np.poly((fs2 + poles) / (fs2 - poles)))
+
+
 def lfilter(b: np.ndarray, a: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Direct-form difference equation from zero state:
     a0 y[n] = sum b[k] x[n-k] - sum_{k>=1} a[k] y[n-k]."""
-    b = np.asarray(b, dtype=float) / a[0]
-    a = np.asarray(a, dtype=float) / a[0]
-    nb, na = len(b), len(a)
-    y = np.zeros(len(x))
-    for n in range(len(x)):
-        acc = 0.0
-        for k in range(min(nb, n + 1)):
-            acc += b[k] * x[n - k]
-        for k in range(1, min(na, n + 1)):
-            acc -= a[k] * y[n - k]
-        y[n] = acc
-    return y
+    if len(x) == 0:
+        return np.zeros(0)
+    fed = np.convolve(np.asarray(b, dtype=float) / a[0], x)[:len(x)]
+    back = np.asarray(a, dtype=float)[:0:-1] / a[0]
+    y = np.zeros(len(back) + len(x))
+    for n, value in enumerate(fed):
+        y[n + len(back)] = value - back @ y[n:n + len(back)]
+    return y[len(back):]
 
 
 def exp_smooth(x: np.ndarray, alpha: float) -> np.ndarray:
     """y0 = x0; y_i = y_{i-1} + alpha (x_i - y_{i-1})."""
-    y = np.empty(len(x))
-    if len(x) == 0:
-        return y
-    y[0] = x[0]
-    for i in range(1, len(x)):
-        y[i] = y[i - 1] + alpha * (x[i] - y[i - 1])
-    return y
+    return pd.Series(x, dtype=float).ewm(alpha=alpha, adjust=False).mean().to_numpy()

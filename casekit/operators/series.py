@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casekit.functions.signal import butterworth_lowpass, exp_smooth, lfilter
+from casekit.functions.signal import butterworth_bandpass, butterworth_lowpass, exp_smooth, lfilter
 
 AXES = ("x", "y", "z")
 
@@ -118,6 +118,18 @@ def lowpass(df: DataFrame, order_n: int = 5, cutoff: float = 0.1, series: str =
                        lambda x: lfilter(b, a, x))
 
 
+def bandpass(df: DataFrame, order_n: int = 5, low: float = 0.1, high: float = 0.4, series: str = "series_id",
+             order: str = "k", cols: tuple[str, ...] = AXES, prefix: str = "f") -> DataFrame:
+    """Causal Butterworth band-pass of each recording from zero initial state.
+
+    The cut-offs are fractions of the Nyquist frequency.  A constant part of
+    the signal, such as gravity, shows as a transient that dies out.
+    """
+    b, a = butterworth_bandpass(order_n, low, high)
+    return _per_series(df, series, order, cols, [prefix + c for c in cols],
+                       lambda x: lfilter(b, a, x))
+
+
 def series_profile(df: DataFrame, series: str = "series_id", t: str = "time") -> DataFrame:
     """Per recording: rows, rows with a missing axis, repeated times, span and mean step."""
     missing = F.col("x").isNull() | F.col("y").isNull() | F.col("z").isNull()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casekit.operators.geometry import fit_planes, flatten_to_plane, gravity_align
-from casekit.operators.series import integrate, lowpass, resample_trim, series_profile, smooth
+from casekit.operators.series import bandpass, integrate, lowpass, resample_trim, series_profile, smooth
 from casekit.sources.tables import read_table
 
 
@@ -72,6 +72,12 @@ def sensor_lowpass(spark: SparkSession, data_dir: str, order: int = 5, cutoff: f
     return lowpass(resample_trim(_samples(spark, data_dir)), order, cutoff)
 
 
+def sensor_band_pass(spark: SparkSession, data_dir: str, order: int = 5, low: float = 0.1,
+                     high: float = 0.4) -> DataFrame:
+    """Causal Butterworth band-pass of each resampled, trimmed recording."""
+    return bandpass(resample_trim(_samples(spark, data_dir)), order, low, high)
+
+
 def sensor_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recording: sample count, missing values, repeated times, span and mean step."""
     return series_profile(_samples(spark, data_dir))

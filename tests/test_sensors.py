@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casekit.functions.signal import butterworth_lowpass, exp_smooth, lfilter
+from casekit.functions.signal import butterworth_bandpass, butterworth_lowpass, exp_smooth, lfilter
 from casekit.operators.geometry import flatten_to_plane, gravity_align, rigid_align
 from casekit.plans import sensors as S
 from casekit.operators.geometry import fit_planes
@@ -26,6 +26,22 @@ def test_butterworth_second_order_coefficients():
     assert math.isclose(gain, 1 / math.sqrt(2), rel_tol=1e-6)
 
 
+def test_butterworth_band_pass_response():
+    b, a = butterworth_bandpass(1, 0.25, 0.75)
+    assert np.allclose(b, [0.5, 0, -0.5]) and np.allclose(a, [1, 0, 0])
+    b, a = butterworth_bandpass(5, 0.1, 0.4)
+    assert len(a) == 11 and max(abs(np.roots(a))) < 1
+    z = np.exp(-1j * np.pi * np.array([0, 0.1, 0.2, 0.3, 0.4, 1]))
+    gain = abs(np.polyval(b[::-1], z) / np.polyval(a[::-1], z))
+    assert np.allclose(gain[[0, 1, 4, 5]], [0, 0.5 ** 0.5, 0.5 ** 0.5, 0], atol=1e-6)
+    assert (gain[2:4] > 0.99).all() and (gain <= 1 + 1e-9).all()
+
+
+def test_smoothing_follows_its_recursion():
+    assert np.allclose(exp_smooth(np.array([1.0, 3.0, -1.0]), 0.5), [1, 2, 0.5])
+    assert len(exp_smooth(np.array([]), 0.5)) == 0
+
+
 @pytest.fixture(scope="module", params=["sf001", "odd_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
@@ -42,8 +58,9 @@ def test_smooth_and_lowpass_follow_their_recursions(spark, folder):
     grid = _series(S.sensor_resample_trim(spark, folder), ["x", "y", "z"])
     smooth = _series(S.sensor_smooth(spark, folder), ["sx", "sy", "sz"])
     low = _series(S.sensor_lowpass(spark, folder), ["fx", "fy", "fz"])
+    band = _series(S.sensor_band_pass(spark, folder), ["fx", "fy", "fz"])
     b, a = butterworth_lowpass(5, 0.1)
-    assert set(grid) == set(smooth) == set(low)
+    assert set(grid) == set(smooth) == set(low) == set(band)
     for sid, x in grid.items():
         for axis in range(3):
             assert np.allclose(smooth[sid][:, axis], exp_smooth(x[:, axis], 0.1), atol=1e-9)
@@ -53,6 +70,7 @@ def test_smooth_and_lowpass_follow_their_recursions(spark, folder):
                     a[k] * y[n - k] for k in range(1, len(a)) if n - k >= 0)
             assert np.allclose(low[sid][:, axis], y, atol=1e-9)
             assert np.allclose(low[sid][:, axis], lfilter(b, a, x[:, axis]), atol=1e-12)
+            assert np.allclose(band[sid][:, axis], lfilter(*butterworth_bandpass(5, 0.1, 0.4), x[:, axis]), atol=1e-12)
 
 
 def test_plane_fit_matches_numpy(spark, folder):
