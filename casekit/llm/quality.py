@@ -23,16 +23,23 @@ from casekit.sources.tables import read_table
 GRAM_BITS = 14
 GRAMS = 1 << GRAM_BITS
 WIDTH = GRAMS + 2
-LANGUAGES = 64
+MOST_TABLES = 256
 FEW_ROWS = 10_000
 RARE = 20.0
 
 
-def features(texts: list[bytes], languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def short_pieces(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring texts, at most ``MOST_TABLES`` each, so that they have no more languages."""
+    for first, last in in_pieces(texts):
+        for start in range(first, last, MOST_TABLES):
+            yield start, min(last, start + MOST_TABLES)
+
+
+def features(texts: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of everything countable in the texts, and the index of the text each belongs to.
 
     Counted are three-byte grams, words that repeat the word before them, and
-    other words; every language has buckets of its own.
+    other words; every group of texts has ``WIDTH`` buckets of its own.
     """
     data = np.frombuffer(b" ".join([b"", *texts, b""]), dtype=np.uint8).astype(np.uint32)
     grams = data[:-2] | data[1:-1] << np.uint32(8) | data[2:] << np.uint32(16)
@@ -43,36 +50,51 @@ def features(texts: list[bytes], languages: np.ndarray) -> tuple[np.ndarray, np.
     fresh = np.ones(len(words), dtype=np.int64)
     fresh[1:] = (words[1:] != words[:-1]) | (word_text[1:] != word_text[:-1])
     text = np.concatenate([text, word_text])
-    return np.concatenate([buckets[:len(text) - len(words)], GRAMS + fresh]) + languages[text] * WIDTH, text
+    return np.concatenate([buckets[:len(text) - len(words)], GRAMS + fresh]) + groups[text] * WIDTH, text
 
 
 def count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per bucket with its counts in all texts and in good texts of a partition."""
-    totals = np.zeros((2, LANGUAGES * WIDTH), dtype=np.int64)
-    for batch in batches:
-        texts, good = [t.encode() for t in batch["text"]], batch["good"].to_numpy(dtype=bool)
-        languages = batch["language"].to_numpy()
-        for first, last in in_pieces(texts):
-            buckets, text = features(texts[first:last], languages[first:last])
-            totals[0] += np.bincount(buckets, minlength=totals.shape[1])
-            totals[1] += np.bincount(buckets[good[first:last][text]], minlength=totals.shape[1])
-    used = np.flatnonzero(totals[0])
-    yield pd.DataFrame({"bucket": used, "n_all": totals[0, used], "n_good": totals[1, used]})
+    """Rows of language and bucket with counts in all texts and in good texts.
 
+    A language may have several rows for a bucket, as at most ``MOST_TABLES`` languages are held at once.
+    """
+    totals: dict[str, np.ndarray] = {}
+
+    def rows() -> Iterator[pd.DataFrame]:
+        for language, (n_all, n_good) in totals.items():
+            used = np.flatnonzero(n_all)
+            yield pd.DataFrame({"language": language, "bucket": used, "n_all": n_all[used], "n_good": n_good[used]})
+        totals.clear()
 
-def log_ratios(counts: pd.DataFrame) -> np.ndarray:
-    """Log of how much likelier each bucket is in good texts than in all texts of its language.
+    for batch in batches:
+        texts, good = [t.encode() for t in batch["text"]], batch["good"].to_numpy(dtype=bool)
+        for first, last in short_pieces(texts):
+            groups, languages = pd.factorize(batch["language"].to_numpy()[first:last])
+            buckets, text = features(texts[first:last], groups)
+            size = len(languages) * WIDTH
+            n_all = np.bincount(buckets, minlength=size).reshape(-1, WIDTH)
+            n_good = np.bincount(buckets[good[first:last][text]], minlength=size).reshape(-1, WIDTH)
+            for language, *counts in zip(languages, n_all, n_good):
+                if language not in totals and len(totals) >= MOST_TABLES:
+                    yield from rows()
+                totals[language] = totals.get(language, 0) + np.stack(counts)
+    yield from rows()
+
+
+def log_ratios(counts: pd.DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Buckets of each language, and log of how much likelier each is in good texts than in all texts.
 
     The count in good texts is held against the one expected there from all
     texts.  Both are raised by ``RARE``, so buckets too rare to tell say little.
     """
-    good, expected = np.zeros((2, LANGUAGES, WIDTH))
-    good.flat[counts["bucket"].to_numpy()] = counts["n_good"].to_numpy()
-    expected.flat[counts["bucket"].to_numpy()] = counts["n_all"].to_numpy()
-    for part in (slice(0, GRAMS), slice(GRAMS, None)):
-        scale = good[:, part].sum(axis=1) / np.maximum(1, expected[:, part].sum(axis=1))
-        expected[:, part] *= scale[:, None]
-    return (np.log(good + RARE) - np.log(expected + RARE)).ravel()
+    models = {}
+    for language, own in counts.groupby("language"):
+        buckets, good = own["bucket"].to_numpy(), own["n_good"].to_numpy(dtype=float)
+        expected = own["n_all"].to_numpy(dtype=float)
+        for part in (buckets < GRAMS, buckets >= GRAMS):
+            expected[part] *= good[part].sum() / max(1, expected[part].sum())
+        models[language] = buckets, np.log(good + RARE) - np.log(expected + RARE)
+    return models
 
 
 def kth_largest(df: DataFrame, column: str, k: int) -> float:
@@ -105,35 +127,43 @@ def resample_quality(docs: DataFrame, good_ids: DataFrame, floor: float = -10.0,
 
     ``good_ids`` has one column, ids of documents labelled good; at most
     ``max_labels`` of them, chosen by hash, fit the good model, and all
-    documents fit the other.  Both models are kept apart by language, hashed
-    to 64 slots, so that the labels' mix of languages doesn't matter.  As many
+    documents fit the other.  Every language has both models of its own, so
+    that the labels' mix of languages doesn't matter.  As many
     documents are drawn as have a log weight above ``floor``.  The noise comes
     from ids and ``seed``, so reruns agree; documents of equal draw are
     accepted alike.
 
     Null and empty texts weigh 0 and are accepted, as is every document of a
     language without good ones.  Columns of ``docs`` with the names of the
-    added ones are replaced.  The tables of counts are of fixed size.
+    added ones are replaced.  The tables of counts are of fixed size for each
+    language with good documents, and only those are gathered.
     """
     spark = docs.sparkSession
     labelled = good_ids.toDF("good_id").where("good_id is not null").distinct()
     if labelled.count() > max_labels:
         labelled = labelled.orderBy(F.xxhash64("good_id", F.lit(seed)), "good_id").limit(max_labels)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    language = F.pmod(F.xxhash64(F.col(language_col)), F.lit(LANGUAGES)).cast("int")
+    language = F.coalesce(F.concat(F.lit("="), F.col(language_col).cast("string")), F.lit("none"))
     marked = docs.select(F.col(id_col).alias("id"), text.alias("text"), language.alias("language")).join(
-        labelled, F.col("id") == F.col("good_id"), "left").select(
+        F.broadcast(labelled), F.col("id") == F.col("good_id"), "left").select(
             "text", "language", F.col("good_id").isNotNull().alias("good"))
-    counts = marked.mapInPandas(count_features, "bucket int, n_all long, n_good long").groupBy("bucket").agg(
-        F.sum("n_all").alias("n_all"), F.sum("n_good").alias("n_good")).toPandas()
-    shared = spark.sparkContext.broadcast(log_ratios(counts))
+    counts = materialize(marked.mapInPandas(count_features, "language string, bucket int, n_all long, n_good long").groupBy(
+        "language", "bucket").agg(F.sum("n_all").alias("n_all"), F.sum("n_good").alias("n_good")), "quality-counts")
+    fitted = counts.where("n_good > 0").select("language").distinct()
+    shared = spark.sparkContext.broadcast(log_ratios(counts.join(fitted, "language", "left_semi").toPandas()))
 
     def log_weight(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for batch, languages in batches:
+        for batch, named in batches:
             texts, weights = [t.encode() for t in batch], [np.zeros(0)]
-            for first, last in in_pieces(texts):
-                buckets, owner = features(texts[first:last], languages.to_numpy()[first:last])
-                weights.append(np.bincount(owner, shared.value[buckets], last - first))
+            for first, last in short_pieces(texts):
+                groups, languages = pd.factorize(named.to_numpy()[first:last])
+                ratios = np.zeros((len(languages), WIDTH))
+                for row, language in zip(ratios, languages):
+                    if language in shared.value:
+                        known, values = shared.value[language]
+                        row[known] = values
+                buckets, owner = features(texts[first:last], groups)
+                weights.append(np.bincount(owner, ratios.ravel()[buckets], last - first))
             yield pd.Series(np.concatenate(weights))
 
     weigh = F.pandas_udf(log_weight, "double")

@@ -196,3 +196,14 @@ def test_quality_on_held_out_labels(spark):
     labels = spark.createDataFrame([(i,) for i in range(0, 300, 2)], "doc_id long")
     found = by_id(resample_quality(docs, labels))
     assert all(found[i]["accepted"] == (not 300 <= i < 360) for i in found)
+
+
+def test_quality_models_are_apart_for_every_language(spark):
+    rng = random.Random(3)
+    other = str.maketrans("abcdefgh", "stuvwxyz")
+    rows = [(i, sentence(rng, 60), "en") for i in range(300)]
+    rows += [(300 + i, sentence(rng, 60).translate(other), ["ur", "ms", None][i % 3]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i,) for i in [*range(0, 300, 2), *range(300, 330)]], "doc_id long")
+    found = by_id(resample_quality(docs, labels))
+    assert min(r["log_weight"] for r in found.values()) > -10
