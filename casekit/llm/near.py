@@ -19,6 +19,10 @@ LEAST_DEPTH = 2
 REACH = 2
 NEAREST_ROWS = 4
 OVERLAP = 256
+PARITY_BITS = 1024
+SAMPLED = 16
+MOST_COMMON = 1_000_000
+PAIRS_AT_ONCE = 1 << 20
 MULTIPLIERS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -38,15 +42,25 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return (mix(np.stack(values, axis=1)) >> np.uint64(32)).astype(">u4")
 
 
+def parity(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls on each of ``PARITY_BITS`` places.
+
+    Two sets differ in at least as many shingles as these bits differ.
+    """
+    places = (shingles % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=PARITY_BITS) & 1).tobytes()
+
+
 def sketch(docs: DataFrame, width: int) -> DataFrame:
     """``n_shingles``, a 128-bit key of the shingle set, and the signature of every text.
 
-    ``marks`` holds the lowest byte of each signature value, to estimate similarity with.
+    ``marks`` holds the lowest byte of each signature value, to estimate similarity with;
+    ``parity`` bounds it.
     """
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [t.encode() for t in batch["text"]]
-            keys, sizes, signed, marks = [], [], [], []
+            keys, sizes, signed, marks, odd = [], [], [], [], []
             for first, last in in_pieces(texts):
                 sets = list(shingle_sets(texts[first:last], width))
                 full = [s for s in sets if len(s)]
@@ -55,12 +69,14 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
                 sizes += [len(s) for s in sets]
                 signed += [None if values is None else values.tobytes() for values in own]
                 marks += [None if values is None else values.astype(np.uint8).tobytes() for values in own]
+                odd += [parity(s) if len(s) else None for s in sets]
                 keys += [np.array([s.sum(), mix(s).sum()]).tobytes() if len(s) else None for s in sets]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_key": keys, "signature": signed,
-                                "marks": marks})
+                                "marks": marks, "parity": odd})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInPandas(sketched, f"doc_id {kind}, n_shingles long, set_key binary, signature binary, marks binary")
+    return docs.mapInPandas(sketched, f"doc_id {kind}, n_shingles long, set_key binary, signature binary, marks binary, "
+                                      "parity binary")
 
 
 def sorted_orders(forest: DataFrame, turn: int) -> DataFrame:
@@ -141,6 +157,132 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInPandas(compared, "a long, b long, linked boolean"))
 
 
+def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
+    """Shingles that occur often in a sample of the texts, the rarest first."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = list(shingle_sets([t.encode() for t in batch["text"]], width))
+            if sets:
+                values, counts = np.unique(np.concatenate(sets), return_counts=True)
+                yield pd.DataFrame({"shingle": values.view(np.int64), "n": counts})
+
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
+    often = sample.mapInPandas(counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 2")
+    found = often.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toPandas()
+    return found["shingle"].to_numpy(dtype=np.int64)[::-1].view(np.uint64)
+
+
+def least_shared(one: np.ndarray, two: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles sets of these sizes must share to be similar enough."""
+    return -(-percent * (one + two) // (100 + percent))
+
+
+def prefix_rows(texts: DataFrame, components: DataFrame, width: int, percent: int) -> DataFrame:
+    """The first shingles of each node's set in one order for all sets, common ones last.
+
+    Sets that are similar enough share one of these, as what remains is too
+    little.  ``place`` is the shingle's place in the whole set.
+    """
+    common = common_shingles(texts, width)
+    by_value = np.argsort(common)
+    shared = texts.sparkSession.sparkContext.broadcast((common[by_value], by_value + 1))
+
+    def firsts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        values, ranks = shared.value
+        for batch in batches:
+            found = []
+            for shingles in shingle_sets([t.encode() for t in batch["text"]], width):
+                if len(values):
+                    at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
+                    rank = np.where(values[at] == shingles, ranks[at], 0)
+                    shingles = shingles[np.argsort(rank, kind="stable")]
+                found.append(shingles[:len(shingles) + 1 - -(-percent * len(shingles) // 100)].tobytes())
+            yield pd.DataFrame({"node": batch["doc_id"], "firsts": found})
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = batch["firsts"].map(len).to_numpy() // 8
+            rows = np.repeat(np.arange(len(batch)), counts)
+            yield pd.DataFrame({"shingle": np.frombuffer(b"".join(batch["firsts"]), dtype=np.int64),
+                                "place": np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts),
+                                **{c: batch[c].to_numpy()[rows] for c in ("node", "component", "size")}})
+
+    known = texts.where("doc_id is not null").mapInPandas(firsts, "node long, firsts binary")
+    return known.join(components.select("node", "component", "size"), "node").mapInPandas(
+        spread, "shingle long, place int, node long, component long, size int")
+
+
+def pairs_apart(rows: pd.DataFrame, percent: int) -> Iterator[pd.DataFrame]:
+    """Pairs of different components with a shingle in common after which enough may follow in both sets.
+
+    ``rows`` are sorted by shingle and component.
+    """
+    shingle, component, node = (rows[c].to_numpy() for c in ("shingle", "component", "node"))
+    size, place = rows["size"].to_numpy(dtype=np.int64), rows["place"].to_numpy(dtype=np.int64)
+    new = shingle[1:] != shingle[:-1]
+
+    def ends(changes: np.ndarray) -> np.ndarray:
+        edges = np.append(np.flatnonzero(changes) + 1, len(rows))
+        return np.repeat(edges, np.diff(edges, prepend=0))
+
+    firsts = ends(new | (component[1:] != component[:-1]))
+    counts = ends(new) - firsts
+    totals = np.cumsum(counts)
+    start = 0
+    while start < len(rows):
+        done = totals[start] - counts[start]
+        stop = max(start + 1, int(np.searchsorted(totals, done + PAIRS_AT_ONCE, "right")))
+        a = np.repeat(np.arange(start, stop), counts[start:stop])
+        b = firsts[a] + np.arange(len(a)) - (totals[a] - counts[a] - done)
+        able = np.minimum(size[a] - place[a], size[b] - place[b]) >= least_shared(size[a], size[b], percent)
+        a, b = node[a[able]], node[b[able]]
+        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        start = stop
+
+
+def possible_pairs(texts: DataFrame, components: DataFrame, width: int, percent: int) -> DataFrame:
+    """All pairs of different components that can be similar enough; none that is gets lost."""
+    def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for batch in batches:
+            shingles = batch["shingle"].to_numpy()
+            if not len(shingles):
+                continue
+            if not held or held[-1]["shingle"].iloc[-1] != shingles[-1]:
+                cut = int(np.searchsorted(shingles, shingles[-1]))
+                yield from pairs_apart(pd.concat([*held, batch[:cut]], ignore_index=True), percent)
+                held, batch = [], batch[cut:]
+            held.append(batch)
+        if held:
+            yield from pairs_apart(pd.concat(held, ignore_index=True), percent)
+
+    def bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch[c]), dtype=np.uint64).reshape(len(batch), -1) for c in ("odd_a", "odd_b"))
+            size_a, size_b = batch["size_a"].to_numpy(), batch["size_b"].to_numpy()
+            most = size_a + size_b - 2 * least_shared(size_a, size_b, percent)
+            yield batch.loc[np.bitwise_count(one ^ two).sum(axis=1) <= most, ["a", "b"]]
+
+    n = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = prefix_rows(texts, components, width, percent).repartition(n, "shingle").sortWithinPartitions("shingle", "component")
+    pairs = rows.mapInPandas(paired, "a long, b long").distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(components.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"),
+                                             F.col("parity").alias(f"odd_{end}")), end)
+    return pairs.mapInPandas(bounded, "a long, b long")
+
+
+def merge(labels: DataFrame, results: DataFrame) -> DataFrame | None:
+    """``labels`` with the components joined that the linked pairs connect; None if there are none."""
+    links = materialize(results.where("linked").join(labels.toDF("a", "src"), "a").join(labels.toDF("b", "dst"), "b")
+                        .select("src", "dst").distinct(), "near-merges")
+    if links.isEmpty():
+        return None
+    merged = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
+    return materialize(labels.join(merged.toDF("component", "least"), "component", "left").select(
+        "node", F.coalesce("least", "component").alias("component")), "near-labels")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Group texts whose sets of ``width``-word shingles overlap by ``percent`` or more.
@@ -152,8 +294,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     common prefix: where many texts share a prefix, only those that share a
     longer one are neighbours.  Links are confirmed on whole sets.  The next
     round looks past the texts already in one component and orders equal
-    signatures anew; the search ends when a round over all trees links nothing.  A component may thus be of
-    any size without its pairs being listed.
+signatures anew; this ends when a round over all trees links nothing.  A component may thus be of
+    any size without its pairs being listed.  Last, all pairs still apart that
+    share one of their first shingles, in an order with common ones last, are
+    compared, so that every link is found.  Where many texts are almost similar
+    enough, these are many.
 
     ``id_col`` must hold whole numbers; rows of one id must have one text.
     Rows without id or words are linked with nothing.  Returns ``doc_id``,
@@ -164,7 +309,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     sketched = materialize(sketch(texts, width), "near-sketches")
     nodes = materialize(sketched.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature"),
-        F.first("marks").alias("marks")),
+        F.first("marks").alias("marks"), F.first("parity").alias("parity")),
         "near-nodes")
     trees = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), F.substring("signature", t * DEPTH * 4 + 1, DEPTH * 4).alias("path"))
                                 for t in range(TREES)]))
@@ -179,26 +324,30 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
             texts = [t.encode() for t in batch["text"]]
             yield pd.DataFrame({"node": batch["doc_id"], "shingles": [s.tobytes() for s in shingle_sets(texts, width)]})
 
-    sets = materialize(texts.join(met, texts["doc_id"] == met["node"], "left_semi").dropDuplicates(["doc_id"]).mapInPandas(
-        as_sets, "node long, shingles binary"), "near-sets")
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        return materialize(texts.join(wanted, texts["doc_id"] == wanted["node"], "left_semi").dropDuplicates(
+            ["doc_id"]).mapInPandas(as_sets, "node long, shingles binary"), "near-sets")
+
+    sets = sets_of(met)
     forest = materialize(forest.drop("component").join(met, "node", "left_semi"), "near-forest")
     labels = met.select("node", F.col("node").alias("component"))
     # The first look, at few neighbours each, joins most copies; from then on all neighbours are tried.
     tried, turn = None, 0
     while True:
         results = materialize(confirmed(pairs, sets, percent), "near-links")
-        links = materialize(results.where("linked").join(labels.toDF("a", "src"), "a").join(labels.toDF("b", "dst"), "b")
-                            .select("src", "dst").distinct(), "near-merges")
-        found_none = links.isEmpty()
-        if found_none and turn:
+        merged = merge(labels, results)
+        if merged is None and turn:
             break
-        if not found_none:
-            merged = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
-            labels = materialize(labels.join(merged.toDF("component", "least"), "component", "left").select(
-                "node", F.coalesce("least", "component").alias("component")), "near-labels")
+        labels = labels if merged is None else merged
         tried = results.select("a", "b") if tried is None else tried.unionByName(results.select("a", "b"))
         turn += 1
         pairs = candidates(forest.join(labels, "node"), percent, turn).join(tried, ["a", "b"], "left_anti")
+    components = materialize(nodes.join(labels, "node", "left").select(
+        "set_key", "node", "size", "parity", F.coalesce("component", "node").alias("component")), "near-apart")
+    pairs = materialize(possible_pairs(texts, components, width, percent), "near-possible")
+    ends = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-ends")
+    labels = components.select("node", "component")
+    labels = merge(labels, confirmed(pairs, sets_of(ends), percent)) or labels
     found = materialize(nodes.join(labels, "node").select("set_key", "component"), "near-components")
     own = nodes.select("set_key", F.col("node").alias("first"))
     return sketched.join(own, "set_key", "left").join(found, "set_key", "left").select(

@@ -96,6 +96,26 @@ def test_near_duplicates(docs, texts):
     assert near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_near_duplicates_among_many_texts_of_one_template(spark):
+    rng = random.Random(8)
+    template, rows = sentence(rng, 200).split(), []
+    for i in range(400):
+        own, start = list(template), 10 + i % 3 * 60
+        own[start:start + 22] = sentence(rng, 22).split()
+        twin = list(own)
+        twin[start + 30:start + 42] = sentence(rng, 12).split()
+        rows += [(2 * i, " ".join(own)), (2 * i + 1, " ".join(twin))]
+    sets = [{tuple(words[k:k + 4]) for k in range(len(words) - 3)} for words in (t.split() for _, t in rows)]
+    label = list(range(len(rows)))
+    for i, one in enumerate(sets):
+        for j, two in enumerate(sets[:i]):
+            if 100 * len(one & two) >= 80 * len(one | two):
+                label[i] = j
+    assert label == [i - i % 2 for i in range(800)]
+    found = by_id(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=4))
+    assert [found[i]["component_id"] for i in range(len(rows))] == label
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     text = "é a@b.example, 10.0.0.256 10.0.0.1; card 4111 1111 1111 1111 or 4111111111111112, +1 (201) 555-0100"
