@@ -60,9 +60,19 @@ def telling_words(bigrams: list[str], threshold: float) -> list[str]:
     return chosen
 
 
+def anchors(texts: list[str], threshold: float) -> Column:
+    """The telling words of every template with the template's number and the word's place in it."""
+    found = []
+    for number, text in enumerate(texts):
+        telling = telling_words(template_bigrams(text), threshold)
+        found += [F.struct(F.lit(w).alias("word"), F.lit(number).alias("template"), F.lit(i).alias("place"))
+                  for i, w in enumerate(re.findall("[a-z0-9]+", text.lower())) if w in telling]
+    return F.array(*found)
+
+
 def licence_notices(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """Lines and paragraphs of a text that state a licence.
+    """Lines and paragraphs of a text that state a licence, and notices within longer ones.
 
     A passage's distinct word bigrams are compared with those of every
     template by the Dice coefficient.  Its number of bigrams bounds the best
@@ -71,21 +81,34 @@ def licence_notices(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     Returns ``doc_id``, ``unit`` (line or paragraph), ``number``
     (from 0), ``licence`` and ``similarity`` of the best template, for each
     passage at or above ``threshold``; a one-line paragraph counts as a line.
+
+    In what is left of each paragraph, runs of as many words as a template has
+    are compared with it, laid so that a telling word falls on its place.  Of
+    runs that overlap the most similar is returned, with the unit ``within``
+    and the paragraph's number.  Comment marks aren't words, so they don't matter.
     Null and empty texts have none.  No rows are shuffled.
     """
     known = [(name, template_bigrams(text)) for name, text in TEMPLATES]
     slack = (2 - threshold) / threshold
     shortest, longest = min(len(b) for _, b in known) / slack, max(len(b) for _, b in known) * slack
     text = F.col("text")
+    telling = dict.fromkeys(word for _, bigrams in known for word in telling_words(bigrams, threshold))
+
+    def hopeful_in(passage: Column) -> Column:
+        return bound(F.lower(passage), lambda t: reduce(lambda a, b: a | b, [t.contains(word) for word in telling]))
+
     units = F.concat(
         F.transform(F.split(text, "\n"), lambda t, i: F.struct(F.lit("line").alias("unit"), i.alias("number"), t.alias("passage"))),
         F.filter(F.transform(F.split(text, r"\n[ \t\r]*\n"), lambda t, i: F.struct(
-            F.lit("paragraph").alias("unit"), i.alias("number"), t.alias("passage"))), lambda u: u["passage"].contains("\n")))
-    telling = dict.fromkeys(word for _, bigrams in known for word in telling_words(bigrams, threshold))
-    hopeful = bound(F.lower(text), lambda t: reduce(lambda a, b: a | b, [t.contains(word) for word in telling]))
-    passages = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(hopeful).select(
+            F.lit("paragraph").alias("unit"), i.alias("number"), t.alias("passage"))), lambda u: u["passage"].contains("\n")),
+        F.filter(F.transform(F.split(text, r"\n[ \t\r]*\n"), lambda t, i: F.struct(
+            F.lit("within").alias("unit"), i.alias("number"), t.alias("passage"))), lambda u: hopeful_in(u["passage"])))
+    passages = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(hopeful_in(text)).select(
         "doc_id", F.explode(units).alias("u")).select("doc_id", "u.*")
-    words = F.filter(F.split(F.lower("passage"), "[^a-z0-9]+"), lambda w: w != "")
+
+    def words_of(passage: Column) -> Column:
+        return F.filter(F.split(F.lower(passage), "[^a-z0-9]+"), lambda w: w != "")
+
     every = F.array(*[F.lit(b) for b in dict.fromkeys(b for _, bigrams in known for b in bigrams)])
 
     def bigrams_of(words: Column) -> Column:
@@ -107,7 +130,37 @@ def licence_notices(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     def best_of_words(words: Column) -> Column:
         return F.when(F.size(words) > shortest, bound(bigrams_of(words), best))
 
-    return passages.select("doc_id", "unit", "number", bound(words, best_of_words).alias("best")).select(
+    templates = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(len(re.findall("[a-z0-9]+", t.lower()))).alias("length"),
+                                   F.array(*[F.lit(b) for b in template_bigrams(t)]).alias("bigrams")) for name, t in TEMPLATES])
+    places = anchors([t for _, t in TEMPLATES], threshold)
+
+    def states(passage: Column) -> Column:
+        return F.coalesce(bound(words_of(passage), best_of_words)["similarity"] >= threshold, F.lit(False))
+
+    def run(words: Column, start: Column, template: Column) -> Column:
+        def compared(pairs: Column) -> Column:
+            shared = F.size(F.array_intersect(pairs, template["bigrams"]))
+            return F.struct((2 * shared / (F.size(pairs) + F.size(template["bigrams"]))).alias("similarity"),
+                            template["length"].alias("length"), (-start).alias("before"), template["licence"].alias("licence"))
+
+        return bound(bigrams_of(F.slice(words, start + 1, template["length"])), compared)
+
+    def runs(words: Column) -> Column:
+        starts = F.array_distinct(F.flatten(F.transform(words, lambda w, i: F.transform(
+            F.filter(places, lambda a: a["word"] == w),
+            lambda a: F.struct(F.greatest(i - a["place"], F.lit(0)).alias("start"), a["template"].alias("template"))))))
+        every_run = F.transform(starts, lambda s: run(words, s["start"], F.get(templates, s["template"])))
+        return bound(F.filter(every_run, lambda r: r["similarity"] >= threshold), lambda found: F.filter(
+            found, lambda r: ~F.exists(found, lambda o: (o > r) & (-o["before"] < r["length"] - r["before"])
+                                       & (-r["before"] < o["length"] - o["before"]))))
+
+    def within(passage: Column) -> Column:
+        left = F.flatten(F.transform(F.split(passage, "\n"), lambda t: F.when(states(t), F.array(F.lit("\n"))).otherwise(words_of(t))))
+        return F.when(~states(passage), F.transform(bound(left, runs), lambda r: F.struct(r["similarity"], r["licence"])))
+
+    whole = passages.where("unit != 'within'").select("doc_id", "unit", "number", bound(words_of(F.col("passage")), best_of_words).alias("best"))
+    inner = passages.where("unit = 'within'").select("doc_id", "unit", "number", F.explode(within(F.col("passage"))).alias("best"))
+    return whole.unionByName(inner).select(
         "doc_id", "unit", "number", "best.licence", "best.similarity").where(F.col("similarity") >= threshold)
 
 

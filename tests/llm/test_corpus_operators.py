@@ -131,6 +131,22 @@ def test_licence_notices(spark):
     assert [(r["doc_id"], r["unit"], r["number"], r["licence"]) for r in found] == [(1, "line", 1, "MIT")]
 
 
+def test_licence_notices_within_longer_passages(spark):
+    header = """# Copyright 2020 Some Body
+#
+# Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+# documentation files (the "Software"), to deal in the Software without restriction, including without
+# limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+# Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+#
+# The above copyright notice and this permission notice shall be included in all copies or substantial portions of
+# the Software. It is provided as is, without warranty of any kind, express or implied."""
+    rows = [(1, "This is a small tool for maps. Released under the MIT License. Please report what goes wrong."), (2, header)]
+    found = licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["unit"], r["number"], r["licence"]) for r in found) == [
+        (1, "within", 0, "MIT"), (2, "within", 0, "MIT")]
+
+
 def test_packed_sequences_hold_all_tokens(docs, texts):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     pieces = pack(token_pieces(docs, path, with_ids=True))
