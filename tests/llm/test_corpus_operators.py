@@ -147,6 +147,16 @@ def test_licence_notices_within_longer_passages(spark):
         (1, "within", 0, "MIT"), (2, "within", 0, "MIT")]
 
 
+def test_licences_of_one_family_are_told_apart(spark):
+    names = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"),
+             "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3")}
+    rows = [(i, f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name} "
+                f"Public License as published by the Free Software Foundation; either version {version} of the License, or "
+                "(at your option) any later version.") for i, (name, version) in enumerate(names.values())]
+    found = licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r["licence"] for r in sorted(found)] == [*names]
+
+
 def test_packed_sequences_hold_all_tokens(docs, texts):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     pieces = pack(token_pieces(docs, path, with_ids=True))
