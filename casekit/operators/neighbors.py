@@ -1,4 +1,4 @@
-"""Exact k-nearest neighbours, neighbour cleaning and synthetic oversampling.
+"""Exact k-nearest neighbours over a few features, and neighbour cleaning.
 
 Exact neighbour search without comparing every pair:
 
@@ -48,7 +48,7 @@ def nearest_neighbors(df: DataFrame, id_col: str, cols: list[str], k: int,
     d = len(cols)
     if d > MAX_GRID_DIMS:
         raise ValueError(f"exact grid search covers at most {MAX_GRID_DIMS} features, got {d}; "
-                         "reduce the features first")
+                         "use vector_neighbors for more")
     xs = [f"x{i}" for i in range(d)]
     rows = df.select(F.col(id_col).alias("id"),
                      *[F.col(c).cast("double").alias(x) for c, x in zip(cols, xs)])
@@ -129,49 +129,3 @@ def neighbour_disagreement(df: DataFrame, id_col: str, cols: list[str], label: s
         F.col("id").alias(id_col), F.col("y").alias(label),
         F.coalesce("n_disagree", F.lit(0)).cast("int").alias("n_disagree"),
         (F.coalesce("n_disagree", F.lit(0)) < need).alias("kept"))
-
-
-def smote_oversample(df: DataFrame, id_col: str, cols: list[str], label: str, k: int = 5,
-                     minority=1, seed: int = 7) -> DataFrame:
-    """Synthetic minority rows between a row and one of its k minority neighbours.
-
-    Adds rows until both classes are equally frequent (Chawla et al. 2002).
-    Minority rows take turns in id order; the neighbour and the gap are
-    drawn from a hash of (row, draw, seed), so reruns give the same rows.
-    Returns the input rows plus synthetic ones, with ``synthetic`` flag and
-    a null id for synthetic rows.
-    """
-    from casekit.operators.ordering import sorted_ordinal
-
-    counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count("*").alias("n")).collect()}
-    n_min = counts.get(minority, 0)
-    n_maj = sum(v for key, v in counts.items() if key != minority)
-    base = df.select(F.col(id_col).cast("long").alias(id_col),
-                     *[F.col(c).cast("double").alias(c) for c in cols], label)
-    out = base.withColumn("synthetic", F.lit(False))
-    n_new = n_maj - n_min
-    if n_min == 0 or n_new <= 0:
-        return out
-    minor = base.where(F.col(label) == minority)
-    nn = nearest_neighbors(minor, id_col, cols, k)
-    ordered = sorted_ordinal(minor.select(id_col), [id_col], "_ord")
-    per, extra = divmod(n_new, n_min)
-    n_draw = F.when(F.col("_ord") <= extra, F.lit(per + 1)).otherwise(F.lit(per))
-    draws = ordered.select(id_col, F.explode(
-        F.when(n_draw > 0, F.sequence(F.lit(0), n_draw - 1))
-        .otherwise(F.array().cast("array<int>"))).alias("j"))
-    n_nbr = nn.groupBy("id").agg(F.count("*").alias("kk"))
-    h = F.xxhash64(F.col(id_col), F.col("j"), F.lit(seed))
-    pick = draws.join(n_nbr.withColumnRenamed("id", id_col), id_col).select(
-        id_col, "j", (F.pmod(h, F.col("kk")) + 1).cast("int").alias("rank"),
-        (F.pmod(F.xxhash64(h, F.lit(seed + 1)), F.lit(1_000_003)) / F.lit(1_000_003.0)).alias("gap"))
-    pick = pick.join(nn.withColumnRenamed("id", id_col), [id_col, "rank"])
-    me = minor.select(id_col, *[F.col(c).alias(f"a_{c}") for c in cols])
-    nb = minor.select(F.col(id_col).alias("nbr"), *[F.col(c).alias(f"b_{c}") for c in cols])
-    synth = pick.join(me, id_col).join(nb, "nbr").select(
-        F.lit(None).cast("long").alias(id_col),
-        *[(F.col(f"a_{c}") + F.col("gap") * (F.col(f"b_{c}") - F.col(f"a_{c}"))).alias(c)
-          for c in cols],
-        F.lit(minority).cast(df.schema[label].dataType).alias(label),
-        F.lit(True).alias("synthetic"))
-    return out.unionByName(synth)
