@@ -49,6 +49,11 @@ def links_without_mcs(links: DataFrame) -> DataFrame:
     return links.where(F.regexp_extract(F.coalesce("rx_bitrate", F.lit("")), r"VHT-MCS \d", 0) == "")
 
 
+def mesh_bad_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links whose reported bit rate names no modulation index, to be inspected; the rate is copied unchanged."""
+    return links_without_mcs(flatten_links(_parsed(spark, data_dir))).select("node", "src", "dst", "rx_bitrate")
+
+
 def _node_links(spark: SparkSession, data_dir: str):
     parsed = checkpoint(_parsed(spark, data_dir))
     links = flatten_links(parsed)
@@ -161,3 +166,8 @@ MESH_REPORT_REJECTS_SQL = _REPAIRED_SQL.split("\np AS")[0].rstrip(",\n") + """
 SELECT node, CASE WHEN blob IS NULL THEN 'missing' ELSE 'invalid_json' END AS reason
 FROM r WHERE blob IS NULL OR NOT json_valid(j)
 """
+
+MESH_BAD_LINKS_SQL = _REPAIRED_SQL + """
+SELECT node, src, dst, rx_bitrate FROM links
+WHERE NOT coalesce(regexp_matches(rx_bitrate, 'VHT-MCS [0-9]'), false)
+"""

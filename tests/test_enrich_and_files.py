@@ -3,11 +3,13 @@ loads each file once across reruns."""
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
 from pyspark.sql import functions as F
 
 from casekit.operators.enrich import batched_enrich, memoized_enrich
-from casekit.plans.files import first_loads, ingest_files, read_ledger, reconcile_sizes
+from casekit.plans.files import first_loads, ingest_files, read_ledger, reconcile_sizes, scan_file_manifest
 
 
 def test_batched_enrich_once_per_distinct_tuple(spark):
@@ -64,3 +66,13 @@ def test_reconcile_is_null_safe(spark):
                                 schema)
     got = {(r["name"], r["landed_size"]) for r in reconcile_sizes(src, dst.where(F.col("name") != "x")).collect()}
     assert got == {("x", None), ("z", 4)}
+
+
+def test_manifest_lists_matching_files_oldest_first(spark, tmp_path):
+    sizes = {"b.txt": 3, "a.txt": 5, "c.txt.done": 1, "z.txt": 2}
+    for i, (name, size) in enumerate(sizes.items()):
+        (tmp_path / name).write_text("x" * size)
+        os.utime(tmp_path / name, (1_600_000_000 - i // 3, 1_600_000_000 - i // 3))
+    rows = scan_file_manifest(spark, str(tmp_path), r"\.txt$").orderBy("position").collect()
+    assert [(r["name"], r["size"], r["position"]) for r in rows] == [("z.txt", 2, 1), ("a.txt", 5, 2), ("b.txt", 3, 3)]
+    assert scan_file_manifest(spark, str(tmp_path)).count() == 4
