@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from casekit.llm.exact import drop_copies, exact_copies
+from casekit.llm.exact import drop_copies, exact_copies, where_listed
 from casekit.llm.licences import licence_notices
 from casekit.llm.mixing import mix_sources
 from casekit.llm.near import near_duplicates
@@ -253,3 +253,12 @@ def test_quality_models_are_apart_for_every_language(spark):
     labels = spark.createDataFrame([(i,) for i in [*range(0, 300, 2), *range(300, 330)]], "doc_id long")
     found = by_id(resample_quality(docs, labels))
     assert min(r["log_weight"] for r in found.values()) > -10
+
+
+def test_bitmap_finds_all_listed_values_and_few_others(spark):
+    numbers = spark.range(40_000).selectExpr("md5(string(id)) AS value", "id")
+    listed = numbers.where("id % 5 = 0").select("value")
+    found = where_listed(numbers, "value", listed)
+    assert found.where("id % 5 = 0").count() == 8_000 and found.count() < 8_100 and found.columns == numbers.columns
+    assert where_listed(numbers, "value", listed, listed=False).count() == 40_000 - found.count()
+    assert where_listed(numbers, "value", listed.limit(0)).isEmpty()
