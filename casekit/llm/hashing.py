@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)

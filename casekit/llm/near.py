@@ -60,19 +60,17 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [t.encode() for t in batch["text"]]
-            keys, sizes, signed, marks, odd = [], [], [], [], []
             for first, last in in_pieces(texts):
                 sets = list(shingle_sets(texts[first:last], width))
                 full = [s for s in sets if len(s)]
                 rows = iter(signatures(full) if full else [])
                 own = [next(rows) if len(s) else None for s in sets]
-                sizes += [len(s) for s in sets]
-                signed += [None if values is None else values.tobytes() for values in own]
-                marks += [None if values is None else values.astype(np.uint8).tobytes() for values in own]
-                odd += [parity(s) if len(s) else None for s in sets]
-                keys += [np.array([s.sum(), mix(s).sum()]).tobytes() if len(s) else None for s in sets]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_key": keys, "signature": signed,
-                                "marks": marks, "parity": odd})
+                yield pd.DataFrame({
+                    "doc_id": batch["doc_id"].iloc[first:last], "n_shingles": [len(s) for s in sets],
+                    "set_key": [np.array([s.sum(), mix(s).sum()]).tobytes() if len(s) else None for s in sets],
+                    "signature": [None if values is None else values.tobytes() for values in own],
+                    "marks": [None if values is None else values.astype(np.uint8).tobytes() for values in own],
+                    "parity": [parity(s) if len(s) else None for s in sets]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInPandas(sketched, f"doc_id {kind}, n_shingles long, set_key binary, signature binary, marks binary, "
@@ -142,28 +140,21 @@ def one_each(pairs: DataFrame, turn: int) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs with whether their whole shingle sets are similar enough."""
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            linked = []
-            for one, two in zip(batch["one"], batch["two"]):
-                one, two = np.frombuffer(one, dtype=np.uint64), np.frombuffer(two, dtype=np.uint64)
-                common = len(np.intersect1d(one, two, assume_unique=True))
-                linked.append(100 * common >= percent * (len(one) + len(two) - common))
-            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "linked": linked})
-
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("two")), "b")
-            .mapInPandas(compared, "a long, b long, linked boolean"))
+    """The pairs with whether their whole shingle sets are similar enough, compared one pair at a time."""
+    joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a").join(
+        sets.select(F.col("node").alias("b"), F.col("shingles").alias("two")), "b")
+    common = joined.select("a", "b", (F.size("one") + F.size("two")).alias("sizes"),
+                           F.size(F.array_intersect("one", "two")).alias("common"))
+    return common.select("a", "b", (100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).alias("linked"))
 
 
 def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
     """Shingles that occur often in a sample of the texts, the rarest first."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = list(shingle_sets([t.encode() for t in batch["text"]], width))
-            if sets:
-                values, counts = np.unique(np.concatenate(sets), return_counts=True)
+            texts = [t.encode() for t in batch["text"]]
+            for first, last in in_pieces(texts):
+                values, counts = np.unique(np.concatenate(list(shingle_sets(texts[first:last], width))), return_counts=True)
                 yield pd.DataFrame({"shingle": values.view(np.int64), "n": counts})
 
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
@@ -190,14 +181,16 @@ def prefix_rows(texts: DataFrame, components: DataFrame, width: int, percent: in
     def firsts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         values, ranks = shared.value
         for batch in batches:
-            found = []
-            for shingles in shingle_sets([t.encode() for t in batch["text"]], width):
-                if len(values):
-                    at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
-                    rank = np.where(values[at] == shingles, ranks[at], 0)
-                    shingles = shingles[np.argsort(rank, kind="stable")]
-                found.append(shingles[:len(shingles) + 1 - -(-percent * len(shingles) // 100)].tobytes())
-            yield pd.DataFrame({"node": batch["doc_id"], "firsts": found})
+            texts = [t.encode() for t in batch["text"]]
+            for first, last in in_pieces(texts):
+                found = []
+                for shingles in shingle_sets(texts[first:last], width):
+                    if len(values):
+                        at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
+                        rank = np.where(values[at] == shingles, ranks[at], 0)
+                        shingles = shingles[np.argsort(rank, kind="stable")]
+                    found.append(shingles[:len(shingles) + 1 - -(-percent * len(shingles) // 100)].tobytes())
+                yield pd.DataFrame({"node": batch["doc_id"].iloc[first:last], "firsts": found})
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -322,11 +315,13 @@ signatures anew; this ends when a round over all trees links nothing.  A compone
     def as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [t.encode() for t in batch["text"]]
-            yield pd.DataFrame({"node": batch["doc_id"], "shingles": [s.tobytes() for s in shingle_sets(texts, width)]})
+            for first, last in in_pieces(texts):
+                sets = [s.view(np.int64) for s in shingle_sets(texts[first:last], width)]
+                yield pd.DataFrame({"node": batch["doc_id"].iloc[first:last].to_numpy(), "shingles": sets})
 
     def sets_of(wanted: DataFrame) -> DataFrame:
         return materialize(texts.join(wanted, texts["doc_id"] == wanted["node"], "left_semi").dropDuplicates(
-            ["doc_id"]).mapInPandas(as_sets, "node long, shingles binary"), "near-sets")
+            ["doc_id"]).mapInPandas(as_sets, "node long, shingles array<long>"), "near-sets")
 
     sets = sets_of(met)
     forest = materialize(forest.drop("component").join(met, "node", "left_semi"), "near-forest")
