@@ -206,9 +206,11 @@ def prefix_rows(texts: DataFrame, components: DataFrame, width: int, percent: in
 
 
 def pairs_apart(rows: pd.DataFrame, percent: int) -> Iterator[pd.DataFrame]:
-    """Pairs of different components with a shingle in common after which enough may follow in both sets.
+    """Each pair of different components once for every first shingle the two have in common.
 
-    ``rows`` are sorted by shingle and component.
+    Left out are pairs whose places of it are too far apart for enough others
+    to be shared before and after it.  ``rows`` are sorted by shingle and
+    component.
     """
     shingle, component, node = (rows[c].to_numpy() for c in ("shingle", "component", "node"))
     size, place = rows["size"].to_numpy(dtype=np.int64), rows["place"].to_numpy(dtype=np.int64)
@@ -227,14 +229,20 @@ def pairs_apart(rows: pd.DataFrame, percent: int) -> Iterator[pd.DataFrame]:
         stop = max(start + 1, int(np.searchsorted(totals, done + PAIRS_AT_ONCE, "right")))
         a = np.repeat(np.arange(start, stop), counts[start:stop])
         b = firsts[a] + np.arange(len(a)) - (totals[a] - counts[a] - done)
-        able = np.minimum(size[a] - place[a], size[b] - place[b]) >= least_shared(size[a], size[b], percent)
+        most = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
+        able = most >= least_shared(size[a], size[b], percent)
         a, b = node[a[able]], node[b[able]]
         yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
         start = stop
 
 
 def possible_pairs(texts: DataFrame, components: DataFrame, width: int, percent: int) -> DataFrame:
-    """All pairs of different components that can be similar enough; none that is gets lost."""
+    """All pairs of different components that can be similar enough; none that is gets lost.
+
+    Of two sets, consider the one whose first shingles end earlier in the
+    common order.  What the sets share is either among the first shingles of
+    both or among the rest of that one, which bounds the number shared.
+    """
     def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
         for batch in batches:
@@ -253,12 +261,14 @@ def possible_pairs(texts: DataFrame, components: DataFrame, width: int, percent:
         for batch in batches:
             one, two = (np.frombuffer(b"".join(batch[c]), dtype=np.uint64).reshape(len(batch), -1) for c in ("odd_a", "odd_b"))
             size_a, size_b = batch["size_a"].to_numpy(), batch["size_b"].to_numpy()
-            most = size_a + size_b - 2 * least_shared(size_a, size_b, percent)
-            yield batch.loc[np.bitwise_count(one ^ two).sum(axis=1) <= most, ["a", "b"]]
+            least = least_shared(size_a, size_b, percent)
+            rest = -(-percent * np.maximum(size_a, size_b) // 100) - 1
+            near = (batch["shared"] + rest >= least) & (np.bitwise_count(one ^ two).sum(axis=1) <= size_a + size_b - 2 * least)
+            yield batch.loc[near, ["a", "b"]]
 
     n = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = prefix_rows(texts, components, width, percent).repartition(n, "shingle").sortWithinPartitions("shingle", "component")
-    pairs = rows.mapInPandas(paired, "a long, b long").distinct()
+    pairs = rows.mapInPandas(paired, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("shared"))
     for end in ("a", "b"):
         pairs = pairs.join(components.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"),
                                              F.col("parity").alias(f"odd_{end}")), end)
