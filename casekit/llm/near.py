@@ -231,8 +231,9 @@ def pairs_apart(rows: pd.DataFrame, percent: int) -> Iterator[pd.DataFrame]:
         b = firsts[a] + np.arange(len(a)) - (totals[a] - counts[a] - done)
         most = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
         able = most >= least_shared(size[a], size[b], percent)
-        a, b = node[a[able]], node[b[able]]
-        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        a, b = a[able], b[able]
+        a, b = np.where(node[a] < node[b], a, b), np.where(node[a] < node[b], b, a)
+        yield pd.DataFrame({"a": node[a], "b": node[b], "size_a": size[a], "size_b": size[b]})
         start = stop
 
 
@@ -261,17 +262,17 @@ def possible_pairs(texts: DataFrame, components: DataFrame, width: int, percent:
         for batch in batches:
             one, two = (np.frombuffer(b"".join(batch[c]), dtype=np.uint64).reshape(len(batch), -1) for c in ("odd_a", "odd_b"))
             size_a, size_b = batch["size_a"].to_numpy(), batch["size_b"].to_numpy()
-            least = least_shared(size_a, size_b, percent)
-            rest = -(-percent * np.maximum(size_a, size_b) // 100) - 1
-            near = (batch["shared"] + rest >= least) & (np.bitwise_count(one ^ two).sum(axis=1) <= size_a + size_b - 2 * least)
-            yield batch.loc[near, ["a", "b"]]
+            most = size_a + size_b - 2 * least_shared(size_a, size_b, percent)
+            yield batch.loc[np.bitwise_count(one ^ two).sum(axis=1) <= most, ["a", "b"]]
 
     n = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = prefix_rows(texts, components, width, percent).repartition(n, "shingle").sortWithinPartitions("shingle", "component")
-    pairs = rows.mapInPandas(paired, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    rest = F.ceil(percent * F.greatest("size_a", "size_b") / 100) - 1
+    pairs = rows.mapInPandas(paired, "a long, b long, size_a long, size_b long").groupBy("a", "b", "size_a", "size_b").agg(
+        F.count("*").alias("shared")).where(F.col("shared") + rest >= least)
     for end in ("a", "b"):
-        pairs = pairs.join(components.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"),
-                                             F.col("parity").alias(f"odd_{end}")), end)
+        pairs = pairs.join(components.select(F.col("node").alias(end), F.col("parity").alias(f"odd_{end}")), end)
     return pairs.mapInPandas(bounded, "a long, b long")
 
 
