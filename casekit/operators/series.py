@@ -2,21 +2,24 @@
 
 All recordings live in one table.  Operators that only need neighbours in
 time (interpolation, integration) are window functions partitioned by the
-recording; recursive filters, whose every output depends on the previous
-one, run per recording in ``applyInPandas`` on Arrow batches.  Either way a
-recording is processed inside one task, so it must fit in a worker; the
-number of recordings is what scales out.
+recording, so one task handles a recording.  Recursive filters, whose every
+output depends on the previous one, run on blocks of a recording side by side.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casekit.functions.signal import butterworth_bandpass, butterworth_lowpass, exp_smooth, lfilter
+from casekit.functions.signal import butterworth_bandpass, butterworth_lowpass, lfilter
+from casekit.session import checkpoint
 
 AXES = ("x", "y", "z")
+BLOCK_SAMPLES = 4096
 
 
 def clean_samples(df: DataFrame, series: str = "series_id", t: str = "time") -> DataFrame:
@@ -85,25 +88,78 @@ def integrate(df: DataFrame, series: str = "series_id", order: str = "k", t: str
     return out.drop("_dt", "_first")
 
 
-def _per_series(df: DataFrame, series: str, order: str, cols: tuple[str, ...], out: list[str],
-                fn) -> DataFrame:
-    schema = f"{series} long, {order} int, " + ", ".join(f"{o} double" for o in out)
+def recursive_filter(df: DataFrame, b: np.ndarray, a: np.ndarray, series: str = "series_id", order: str = "k",
+                     cols: tuple[str, ...] = AXES, prefix: str = "f", settled: bool = False) -> DataFrame:
+    """Apply the difference equation ``b``, ``a`` to each recording in ``order``, many tasks to a recording.
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        res = {series: pdf[series].to_numpy(), order: pdf[order].to_numpy()}
-        for c, o in zip(cols, out):
-            res[o] = fn(pdf[c].to_numpy(dtype=float))
-        return pd.DataFrame(res)
+    A linear filter's output is the sum of what the samples of a block cause
+    and what the state before the block causes.  Blocks are filtered side by
+    side from zero state.  Then only their end states, a few numbers each, are
+    carried from block to block, and each block adds the response to the state
+    it begins with.
 
-    return df.select(series, order, *cols).groupBy(series).applyInPandas(run, schema)
+    Recordings begin in zero state or, if ``settled``, in the state of having
+    been at their first value forever.  ``order`` holds whole numbers, unique
+    within a recording.
+    """
+    size = max(len(a), len(b)) - 1
+    b, a = (np.pad(np.asarray(x, dtype=float) / a[0], (0, size + 1 - len(x))) for x in (b, a))
+    step = np.eye(size, k=1)  # the next state without input
+    step[:, 0] -= a[1:]
+    ever = np.linalg.solve(np.eye(size) - step, b[1:] - a[1:] * b[0]) if settled else np.zeros(size)
+    outputs = [prefix + c for c in cols]
+
+    def from_zero(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(order)
+        inputs = rows[list(cols)].to_numpy(dtype=float)
+        made = np.stack([lfilter(b, a, x) for x in inputs.T], axis=1)
+        past = np.zeros((2, size, len(cols)))  # inputs and outputs, the latest first
+        n = min(size, len(rows))
+        past[0, :n], past[1, :n] = inputs[::-1][:n], made[::-1][:n]
+        end = [b[i + 1:] @ past[0, :size - i] - a[i + 1:] @ past[1, :size - i] for i in range(size)]
+        last = np.arange(len(rows)) == len(rows) - 1
+        return pd.DataFrame({
+            series: rows[series].to_numpy(), order: rows[order].to_numpy(), "_block": rows["_block"].to_numpy(),
+            "_place": np.arange(len(rows)), **dict(zip(outputs, made.T)),
+            "_end": [np.ravel(end).tolist() if x else None for x in last],
+            "_first": [inputs[0].tolist() if x else None for x in last]})
+
+    def carried(blocks: pd.DataFrame) -> pd.DataFrame:
+        blocks = blocks.sort_values("_block")
+        state = np.outer(ever, blocks["_first"].iloc[0])
+        starts = []
+        for place, end in zip(blocks["_place"], blocks["_end"]):
+            starts.append(state.ravel().tolist())
+            state = np.linalg.matrix_power(step, place + 1) @ state + np.reshape(end, state.shape)
+        return pd.DataFrame({series: blocks[series].to_numpy(), "_block": blocks["_block"].to_numpy(), "_start": starts})
+
+    def with_response(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        response = np.zeros((BLOCK_SAMPLES, size))
+        row = np.eye(1, size)[0]
+        for i in range(BLOCK_SAMPLES):
+            response[i], row = row, row @ step
+        for batch in batches:
+            if len(batch):
+                starts = np.stack(batch["_start"].to_numpy()).reshape(len(batch), size, len(cols))
+                batch[outputs] += np.einsum("ns,nsc->nc", response[batch["_place"].to_numpy()], starts)
+            yield batch[[series, order, *outputs]]
+
+    keys = f"{series} {df.schema[series].dataType.simpleString()}, "
+    columns = f"{order} {df.schema[order].dataType.simpleString()}, "
+    numbers = ", ".join(f"{name} double" for name in outputs)
+    blocks = df.select(series, order, *cols, F.floor(F.col(order) / BLOCK_SAMPLES).alias("_block"))
+    filtered = checkpoint(blocks.groupBy(series, "_block").applyInPandas(
+        from_zero, f"{keys}{columns}_block long, _place int, {numbers}, _end array<double>, _first array<double>"))
+    starts = filtered.where("_end IS NOT NULL").select(series, "_block", "_place", "_end", "_first").groupBy(
+        series).applyInPandas(carried, f"{keys}_block long, _start array<double>")
+    return filtered.join(starts, [series, "_block"]).select(series, order, "_place", "_start", *outputs).mapInPandas(
+        with_response, f"{keys}{columns}{numbers}")
 
 
 def smooth(df: DataFrame, alpha: float = 0.1, series: str = "series_id", order: str = "k",
            cols: tuple[str, ...] = AXES, prefix: str = "s") -> DataFrame:
-    """Exponential smoothing of each recording in ``order``."""
-    return _per_series(df, series, order, cols, [prefix + c for c in cols],
-                       lambda x: exp_smooth(x, alpha))
+    """Exponential smoothing of each recording in ``order``, from its first value on."""
+    return recursive_filter(df, np.array([alpha]), np.array([1, alpha - 1]), series, order, cols, prefix, settled=True)
 
 
 def lowpass(df: DataFrame, order_n: int = 5, cutoff: float = 0.1, series: str = "series_id",
@@ -113,9 +169,7 @@ def lowpass(df: DataFrame, order_n: int = 5, cutoff: float = 0.1, series: str =
     The cut-off is a fraction of the Nyquist frequency, so the same
     coefficients serve every sampling rate; they are designed once here.
     """
-    b, a = butterworth_lowpass(order_n, cutoff)
-    return _per_series(df, series, order, cols, [prefix + c for c in cols],
-                       lambda x: lfilter(b, a, x))
+    return recursive_filter(df, *butterworth_lowpass(order_n, cutoff), series, order, cols, prefix)
 
 
 def bandpass(df: DataFrame, order_n: int = 5, low: float = 0.1, high: float = 0.4, series: str = "series_id",
@@ -125,9 +179,7 @@ def bandpass(df: DataFrame, order_n: int = 5, low: float = 0.1, high: float = 0.
     The cut-offs are fractions of the Nyquist frequency.  A constant part of
     the signal, such as gravity, shows as a transient that dies out.
     """
-    b, a = butterworth_bandpass(order_n, low, high)
-    return _per_series(df, series, order, cols, [prefix + c for c in cols],
-                       lambda x: lfilter(b, a, x))
+    return recursive_filter(df, *butterworth_bandpass(order_n, low, high), series, order, cols, prefix)
 
 
 def series_profile(df: DataFrame, series: str = "series_id", t: str = "time") -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casekit.functions.signal import butterworth_bandpass, butterworth_lowpass, exp_smooth, lfilter
+from casekit.operators import series
 from casekit.operators.geometry import flatten_to_plane, gravity_align, rigid_align
 from casekit.plans import sensors as S
 from casekit.operators.geometry import fit_planes
@@ -130,3 +131,20 @@ def test_rigid_align_with_reflection_guard(spark):
     got = np.array([[r[f"r{i}{j}"] for j in range(1, 4)] for i in range(1, 4)])
     assert np.allclose(got, q, atol=1e-9)
     assert r["rmsd"] < 1e-9
+
+
+@pytest.mark.parametrize("block", [7, 64, 4096])
+def test_one_recording_is_filtered_in_many_blocks(spark, monkeypatch, block):
+    """Filters carry their state over blocks, gaps in the order and blocks shorter than the state."""
+    monkeypatch.setattr(series, "BLOCK_SAMPLES", block)
+    rng = np.random.default_rng(5)
+    signal, steps = rng.normal(3, 1, (900, 3)), np.cumsum(rng.choice([1, 1, 1, 5], 900))
+    rows = [(1, int(k), *map(float, p)) for k, p in zip(steps, signal)] + [(2, 4, 1.0, 2.0, 3.0)]
+    df = spark.createDataFrame(rows, "series_id long, k int, x double, y double, z double").repartition(4)
+    for found, plain in (
+            (series.smooth(df, 0.1, prefix="f"), lambda x: exp_smooth(x, 0.1)),
+            (series.lowpass(df), lambda x: lfilter(*butterworth_lowpass(5, 0.1), x)),
+            (series.bandpass(df), lambda x: lfilter(*butterworth_bandpass(5, 0.1, 0.4), x))):
+        got = _series(found, ["fx", "fy", "fz"])
+        assert np.allclose(got[1], np.stack([plain(x) for x in signal.T], axis=1), atol=1e-8)
+        assert np.allclose(got[2], [plain(np.array([x]))[0] for x in (1.0, 2.0, 3.0)], atol=1e-12)
