@@ -13,6 +13,9 @@ from casekit.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_ROWS = 4096
+MOST_COPIES = 3.0
+# Documents of more than this part of their source's words are settled first.
+LONG_PART = 1000
 CERTAIN = 1e-9
 
 
@@ -21,7 +24,7 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def source_targets(sizes: DataFrame, limit: float = 3.0) -> DataFrame:
+def source_targets(sizes: DataFrame, limit: float = MOST_COPIES) -> DataFrame:
     """Words that the mix should take from each source.
 
     ``sizes`` holds ``source``, ``weight`` and ``source_size``.  The sources
@@ -52,8 +55,10 @@ def settle(rows: pd.DataFrame) -> pd.DataFrame:
     is taken whole or not at all.  The direction is random, with odds that
     leave each document's expected copies as they were, and the pair's words
     stay the same.  One document can remain fractional.  If the block is all
-    that is left of its source (``n`` rows), that one is rounded at random and
-    the words it misses are made up by turning over smaller documents.
+    that is left of its source (``n`` rows), that one is rounded at random, but
+    if only one way leaves no more words too many or too few than others can
+    ``drop`` or ``add``, that way.  The words it misses are made up by turning
+    over smaller documents, as far as there are any.
     """
     rows = rows.sort_values(["size", "chance"], ignore_index=True)
     share, size, chance = rows["share"].to_numpy(copy=True), rows["size"].to_numpy(), rows["chance"].to_numpy()
@@ -75,7 +80,8 @@ def settle(rows: pd.DataFrame) -> pd.DataFrame:
             share[k] = round(share[k])
         held = unsettled[0] if unsettled else -1
     if held >= 0 and len(rows) == rows["n"].iloc[0]:
-        taken = float(chance[held] < share[held])
+        under, over = share[held] * size[held] <= rows["add"].iloc[0], (1 - share[held]) * size[held] <= rows["drop"].iloc[0]
+        taken = float(chance[held] < share[held] if under == over else over)
         excess = (taken - share[held]) * size[held]
         share[held] = taken
         for k in np.argsort(-size, kind="stable"):
@@ -91,10 +97,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), s
 
     Sources, in code-point order with null last, get the ``weights`` in turn.
     A source's documents all expect target / size copies, at most three.  The
-    whole part is taken for sure; the fractional parts are rounded by pairs:
-    first within blocks of some thousand documents, then among what each block
-    left open, level by level.  What the last open document of a source misses
-    is made up by smaller ones.
+    whole part is taken for sure; the fractional parts are rounded by pairs.
+    The longest documents, of which a source has at most ``LONG_PART``, are
+    settled first; the others then share what these leave of the target.  They
+    are rounded within blocks of some thousand documents, then among what each
+    block left open, level by level.  What the last open document of a source
+    misses is made up by smaller ones.
 
     Results depend on ids, sizes and ``seed`` alone, so reruns agree.  Texts
     without words take part with size 0.  Returns per row ``doc_id``,
@@ -112,27 +120,54 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), s
         "expected", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)),
         "mix-targets").drop("ordinal", "weight")
 
+    is_long = F.col("size") * LONG_PART > F.col("source_size")
     joined = sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))).select(
-        "doc_id", "d.source", "size", "source_size", "target", "n", "expected",
-        F.floor(F.col("expected") + CERTAIN).alias("whole"))
-    rows = joined.withColumn("share", F.greatest(F.lit(0.0), F.col("expected") - F.col("whole"))).drop("expected")
-    blocks, level, settled = F.ceil(F.col("n") / BLOCK_ROWS), 0, None
-    columns = ["doc_id", "source", "size", "source_size", "target", "n", "whole", "share", "chance", "block"]
-    while True:
+        "doc_id", "d.source", "size", "source_size", "target", "expected", is_long.alias("long"))
+    parts = materialize(joined.groupBy("source").agg(
+        F.count_if("long").alias("n_long"), F.count_if(~F.col("long")).alias("n_short"),
+        F.sum(F.when(F.col("long"), 0).otherwise(F.col("size"))).alias("short_words")), "mix-parts")
+
+    def with_source(rows: DataFrame, of_source: DataFrame) -> DataFrame:
+        return rows.alias("d").join(of_source.withColumnRenamed("source", "_source").alias("t"),
+                                    F.col("d.source").eqNullSafe(F.col("_source"))).drop("_source")
+
+    def in_shares(rows: DataFrame) -> DataFrame:
+        whole = F.floor(F.col("expected") + CERTAIN)
+        return rows.withColumn("whole", whole).withColumn("share", F.greatest(F.lit(0.0), F.col("expected") - whole))
+
+    def with_chance(rows: DataFrame, level: int) -> DataFrame:
         key = F.xxhash64("doc_id", "size", F.lit(seed + level))
-        dealt = (rows.withColumn("chance", F.pmod(key, F.lit(1 << 30)) / float(1 << 30))
-                 .withColumn("block", F.pmod(F.shiftright(key, 32), blocks)).select(*columns))
+        return rows.withColumn("chance", F.pmod(key, F.lit(1 << 30)) / float(1 << 30)).withColumn(
+            "block", F.pmod(F.shiftright(key, 32), blocks))
+
+    blocks = F.lit(1)
+    long = with_chance(in_shares(with_source(joined.where("long"), parts)), -1).select(
+        "doc_id", "source", "size", "source_size", "target", F.col("n_long").alias("n"), "whole", "share", "chance", "block",
+        (F.col("expected") * F.col("short_words")).alias("drop"),
+        ((MOST_COPIES - F.col("expected")) * F.col("short_words")).alias("add"))
+    settled = materialize(long.groupBy("source").applyInPandas(settle, long.schema), "mix-long")
+    used = parts.join(settled.groupBy(F.col("source").alias("_source")).agg(
+        F.sum((F.col("whole") + F.col("share")) * F.col("size")).alias("used")),
+        F.col("source").eqNullSafe(F.col("_source")), "left").select(
+            "source", F.col("n_short").alias("n"), "short_words", F.coalesce("used", F.lit(0.0)).alias("used"))
+    left_over = F.coalesce(F.try_divide(F.col("target") - F.col("used"), F.col("short_words")), F.lit(0.0))
+    rows = in_shares(with_source(joined.where(~F.col("long")), materialize(used, "mix-used")).withColumn(
+        "expected", F.least(F.greatest(left_over, F.lit(0.0)), F.lit(MOST_COPIES)))).withColumn(
+            "drop", F.lit(0.0)).withColumn("add", F.lit(0.0))
+    blocks, level = F.ceil(F.col("n") / BLOCK_ROWS), 0
+    columns = ["doc_id", "source", "size", "source_size", "target", "n", "whole", "share", "chance", "block", "drop", "add"]
+    while True:
+        dealt = with_chance(rows, level).select(*columns)
         done = materialize(dealt.groupBy("source", "block").applyInPandas(settle, dealt.schema), "mix-settled")
         still_open = (F.col("share") > 0) & (F.col("share") < 1)
         closed = done.where(~still_open)
-        settled = closed if settled is None else settled.unionByName(closed)
+        settled = settled.unionByName(closed)
         remaining = done.where(still_open)
         if remaining.isEmpty():
             break
         # One document a block at most is open now; n falls to that count.
         left = materialize(remaining.groupBy("source").agg(F.count("*").alias("n")), "mix-open")
-        rows = remaining.drop("n").alias("d").join(
-            left.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))).select("d.*", "t.n")
+        rows = with_source(remaining.drop("n"), left)
         level += 1
     return settled.withColumn("copies", F.col("whole") + F.col("share").cast("long")).select(
         "doc_id", "source", "size", "source_size", "target", "copies",
