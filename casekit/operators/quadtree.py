@@ -3,17 +3,21 @@
 Each point gets its quadkey at the maximum depth by bisecting the bounding
 box: digit 0 south-west, 1 south-east, 2 north-west, 3 north-east, a point
 on a midline going west or south.  A cell is split while it holds more
-points than the capacity; the tree is grown one level per round, and each
-round only looks at points still inside overfull cells.
+points than the capacity.  Points are read once, to be counted by key; the
+counts of larger cells are sums of these.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casekit.session import checkpoint
 
+LEVELS_AT_ONCE = 8
+
 # Bisection path of one point: the box shrinks by half in each direction per
 # level and one digit is appended.
 _KEY = """
@@ -80,32 +84,26 @@ def quadtree_cells(points: DataFrame, capacity: int = 50, max_depth: int = 24,
     pts = points.select(F.col(id_col).alias("id"), F.col(x).alias("x"), F.col(y).alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull())
     box = bounding_box(pts, "x", "y")
-    keyed = checkpoint(pts.select("id", "x", "y", quadkey("x", "y", box, max_depth).alias("key")))
-    total = keyed.count()
-    leaves = []
-    if total <= capacity or max_depth == 0:
-        leaves.append(keyed.sparkSession.createDataFrame([("", total)], "quadkey string, n long"))
-    else:
-        active = keyed
-        for depth in range(1, max_depth + 1):
-            counts = active.groupBy(F.substring("key", 1, depth - 1).alias("parent")).agg(
-                F.count("*").alias("_n")).select("parent")
-            children = counts.select(F.explode(F.array(*[
-                F.concat("parent", F.lit(str(d))) for d in range(4)])).alias("quadkey"))
-            child_n = active.groupBy(F.substring("key", 1, depth).alias("quadkey")).agg(
-                F.count("*").alias("n"))
-            level = checkpoint(children.join(child_n, "quadkey", "left").select(
-                "quadkey", F.coalesce("n", F.lit(0)).alias("n")))
-            split = level.where(F.col("n") > capacity) if depth < max_depth else level.limit(0)
-            leaves.append(level.join(split.select("quadkey"), "quadkey", "left_anti"))
-            if split.isEmpty():
-                break
-            active = checkpoint(active.join(
-                split.select(F.col("quadkey").alias("prefix")),
-                F.substring(active["key"], 1, depth) == F.col("prefix"), "left_semi"))
-    out = leaves[0]
-    for more in leaves[1:]:
-        out = out.unionByName(more)
+    counts = checkpoint(pts.groupBy(quadkey("x", "y", box, max_depth).alias("key")).agg(F.count("*").alias("n")))
+    leaves, top = [], 0
+    while True:
+        bottom = min(top + LEVELS_AT_ONCE, max_depth)
+        cells = checkpoint(counts.groupBy(F.substring("key", 1, bottom).alias("key")).agg(F.sum("n").alias("n")).select(
+            F.explode(F.sequence(F.lit(top), F.lit(bottom))).alias("depth"), "key", "n").groupBy(
+            "depth", F.expr("substring(key, 1, depth)").alias("quadkey")).agg(F.sum("n").alias("n")))
+        overfull = F.col("n") > capacity
+        if top == 0:
+            leaves.append(cells.where((F.col("depth") == 0) & (~overfull | (F.col("depth") == max_depth))).select("quadkey", "n"))
+        children = cells.where(overfull & (F.col("depth") < bottom)).select(F.explode(F.array(*[
+            F.concat("quadkey", F.lit(str(d))) for d in range(4)])).alias("quadkey"))
+        level = children.join(cells, "quadkey", "left").select("quadkey", F.coalesce("n", F.lit(0)).alias("n"))
+        leaves.append(level.where(~overfull | (F.length("quadkey") == max_depth)))
+        split = cells.where(overfull & (F.col("depth") == bottom)).select(F.col("quadkey").alias("prefix"))
+        if bottom == max_depth or split.isEmpty():
+            break
+        counts = counts.join(split, F.substring("key", 1, bottom) == F.col("prefix"), "left_semi")
+        top = bottom
+    out = reduce(DataFrame.unionByName, leaves)
     b = key_box("quadkey", box)
     return out.select("quadkey", b["xmin"].alias("xmin"), b["ymin"].alias("ymin"),
                       b["xmax"].alias("xmax"), b["ymax"].alias("ymax"),

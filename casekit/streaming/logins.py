@@ -29,8 +29,8 @@ def ingest_logins(spark: SparkSession, folder: str, table: str, rejects: str, ch
     bad = logins.where(~ok).withColumn(
         "reason", F.when(F.col("user_id").isNull(), F.lit("missing_user")).otherwise(
             F.lit("missing_time")))
-    # one file per login date and micro-batch rather than one per task and date
-    good = good.repartition("login_date")
+    # few files per login date and micro-batch, with a busy date spread over several tasks
+    good = good.hint("rebalance", "login_date")
     run_to_end(append_files(good, table, f"{checkpoint}/table", ["login_date"]),
                append_files(bad, rejects, f"{checkpoint}/rejects"))
 

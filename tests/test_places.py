@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from casekit.operators.quadtree import quadtree_buffer_join, quadtree_cells
-from casekit.operators.spatial import best_stop_order, haversine_m, pairwise_distances
+from casekit.operators.spatial import best_stop_order, haversine_m, nearby, pairwise_distances
 
 
 def py_quadtree(pts, cap, max_depth):
@@ -122,3 +123,26 @@ def test_route_cells_for_two_targets_of_one_origin(spark):
         routes.setdefault((r["to_i"], r["to_j"]), []).append((r["step"], r["i"], r["j"]))
     assert [c[1:] for c in sorted(routes[(0, 2)])] == [(0, 0), (0, 1), (0, 2)]
     assert len(routes[(2, 2)]) == 4 and (1, 1) not in [c[1:] for c in routes[(2, 2)]]
+
+
+def test_nearby_in_crowded_and_empty_surroundings(spark):
+    """Half of all places in one block, many at one point, some alone, one without coordinates."""
+    rng = random.Random(5)
+    block = [(48 + rng.random() * 2e-4, 2 + rng.random() * 2e-4) for _ in range(300)]
+    around = [(48 + rng.random() * 0.03, 2 + rng.random() * 0.03) for _ in range(200)]
+    pts = dict(enumerate([*block, *around, *[(48.0001, 2.0001)] * 60, (-10.0, 180.0), (-10.0, -179.9999), (90.0, 0.0)]))
+    rows = [(i, *p) for i, p in pts.items()] + [(9999, None, None)]
+
+    def metres(a, b):
+        (p1, l1), (p2, l2) = (map(math.radians, p) for p in (a, b))
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin((l2 - l1) / 2) ** 2
+        return 2 * 6371008.8 * math.asin(min(1.0, math.sqrt(h)))
+
+    got = {}
+    found = nearby(spark.createDataFrame(rows, "place_id long, latitude double, longitude double"), 1000.0, 4)
+    for r in found.orderBy("place_id", "rank").collect():
+        got.setdefault(r["place_id"], []).append(r["near_id"])
+    for i, p in pts.items():
+        dist = sorted((metres(p, q), j) for j, q in pts.items() if j != i)
+        assert got.get(i, []) == [j for d, j in dist[:4] if d <= 1000], i
+    assert 9999 not in got

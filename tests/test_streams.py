@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from casekit.plans.logs import parse_lines
 from casekit.streaming.logins import (DAILY_SCHEMA, TABLE_SCHEMA, daily_login_counts,
@@ -74,3 +75,20 @@ def test_log_stream_matches_batch_parse(spark, small_dir, tmp_path):
     assert got == want
     bad = spark.read.parquet(str(root / "bad")).count()
     assert bad == batch.where("reason IS NOT NULL").count()
+
+
+def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
+    days = F.when(F.col("id") % 100 == 0, F.lit("2024-03-02")).otherwise(F.lit("2024-03-01"))
+    spark.range(200_000).select(F.xxhash64("id").alias("user_id"), days.cast("timestamp_ntz").alias("time_stamp")).write.parquet(
+        f"{tmp_path}/landed")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100KB")
+    try:
+        for _ in range(2):
+            ingest_logins(spark, f"{tmp_path}/landed", f"{tmp_path}/table", f"{tmp_path}/rejects", f"{tmp_path}/checkpoint")
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "table" / "login_date=2024-03-01").glob("*.parquet"))) > 3
+    assert len(list((tmp_path / "table" / "login_date=2024-03-02").glob("*.parquet"))) == 1
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 200_000
