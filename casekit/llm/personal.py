@@ -18,14 +18,17 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casekit.llm.licences import bound
 from casekit.session import materialize
 from casekit.sources.tables import read_table
 
+SLICE = 256
+
 # Possessive quantifiers and the look-behinds keep matching linear on long runs.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "local_phone": r"(?<![+0-9A-Za-z])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
     "credential": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+",
@@ -47,13 +50,16 @@ def spans_of(text: Column, kind: str) -> Column:
     """All matches of one kind with places, in code points, and the text around them.
 
     Splitting at a pattern gives the gaps between its matches; gaps and
-    matches in turn add up to the places.
+    matches in turn add up to the places.  Spans are gathered in slices, as
+    each addition to an array copies it.
     """
     pattern = F.lit(PATTERNS[kind])
     parts = F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"),
                          F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
-    none = F.expr("named_struct('at', 0L, 'spans', "
-                  "cast(array() as array<struct<kind:string,start:bigint,end:bigint,value:string,before:string>>))")
+    span_type = "struct<kind:string,start:bigint,end:bigint,value:string,before:string>"
+
+    def begin(at: Column, array_type: str) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(array_type).alias("spans"))
 
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
@@ -63,7 +69,16 @@ def spans_of(text: Column, kind: str) -> Column:
         spans = F.when(part["value"].isNull(), done["spans"]).otherwise(F.array_append(done["spans"], span))
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    return F.aggregate(parts, none, step, lambda done: done["spans"])
+    def join(done: Column, part: Column) -> Column:
+        return F.struct(part["at"].alias("at"), F.array_append(done["spans"], part["spans"]).alias("spans"))
+
+    def add_slices(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(parts), F.lit(SLICE))
+        return F.aggregate(firsts, begin(F.lit(0).cast("long"), f"array<array<{span_type}>>"), lambda done, first: bound(
+            F.aggregate(F.slice(parts, first, F.lit(SLICE)), begin(done["at"], f"array<{span_type}>"), step),
+            lambda part: join(done, part)), lambda done: F.flatten(done["spans"]))
+
+    return bound(parts, add_slices)
 
 
 def passes_luhn(digits: Column) -> Column:
