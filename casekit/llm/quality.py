@@ -26,6 +26,7 @@ WIDTH = GRAMS + 2
 MOST_TABLES = 256
 FEW_ROWS = 10_000
 RARE = 20.0
+PASSAGE = 512
 
 
 def short_pieces(texts: list[bytes]) -> Iterator[tuple[int, int]]:
@@ -120,21 +121,26 @@ def kth_largest(df: DataFrame, column: str, k: int) -> float:
             k -= slot["n"]
 
 
-def resample_quality(docs: DataFrame, good_ids: DataFrame, floor: float = -10.0, seed: int = 11,
-                     max_labels: int = 1_000_000, id_col: str = "doc_id", text_col: str = "text",
+def resample_quality(docs: DataFrame, good_ids: DataFrame, draws: int | None = None, floor: float = -10.0,
+                     unjudged: float = 0.0, seed: int = 11, max_labels: int = 1_000_000, id_col: str = "doc_id", text_col: str = "text",
                      language_col: str = "lang") -> DataFrame:
     """Add ``log_weight``, ``draw`` and ``accepted`` to every row of ``docs``.
 
     ``good_ids`` has one column, ids of documents labelled good; at most
     ``max_labels`` of them, chosen by hash, fit the good model, and all
     documents fit the other.  Every language has both models of its own, so
-    that the labels' mix of languages doesn't matter.  As many
-    documents are drawn as have a log weight above ``floor``.  The noise comes
-    from ids and ``seed``, so reruns agree; documents of equal draw are
-    accepted alike.
-
-    Null and empty texts weigh 0 and are accepted, as is every document of a
-    language without good ones.  Columns of ``docs`` with the names of the
+    that the labels' mix of languages doesn't matter.  A text of more than
+    ``PASSAGE`` features weighs as much as an average passage of that many,
+    for else the length of texts would outweigh both quality and chance.
+
+    ``draws`` documents are drawn, or as many as have a log weight above
+    ``floor`` if it is None.  The noise comes from ids and ``seed``, so reruns
+    agree and another seed draws others; documents of equal draw are accepted
+    alike.
+
+    Null and empty texts and all documents of a language without good ones
+    have the log weight ``unjudged``, a finite number; by default they are
+    accepted unless ``draws`` is set.  Columns of ``docs`` with the names of the
     added ones are replaced.  The tables of counts are of fixed size for each
     language with good documents, and only those are gathered.
     """
@@ -157,13 +163,17 @@ def resample_quality(docs: DataFrame, good_ids: DataFrame, floor: float = -10.0,
             texts, weights = [t.encode() for t in batch], [np.zeros(0)]
             for first, last in short_pieces(texts):
                 groups, languages = pd.factorize(named.to_numpy()[first:last])
+                judged = np.array([language in shared.value for language in languages])[groups]
+                judged &= np.array([len(t) > 0 for t in texts[first:last]])
                 ratios = np.zeros((len(languages), WIDTH))
                 for row, language in zip(ratios, languages):
                     if language in shared.value:
                         known, values = shared.value[language]
                         row[known] = values
                 buckets, owner = features(texts[first:last], groups)
-                weights.append(np.bincount(owner, ratios.ravel()[buckets], last - first))
+                sums = np.bincount(owner, ratios.ravel()[buckets], last - first)
+                sums *= PASSAGE / np.maximum(PASSAGE, np.bincount(owner, minlength=last - first))
+                weights.append(np.where(judged, sums, unjudged))
             yield pd.Series(np.concatenate(weights))
 
     weigh = F.pandas_udf(log_weight, "double")
@@ -171,7 +181,7 @@ def resample_quality(docs: DataFrame, good_ids: DataFrame, floor: float = -10.0,
     chance = (F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     drawn = F.col("log_weight") - F.log(-F.log(chance))
     weights = materialize(weighed.select("log_weight", drawn.alias("draw")), "quality-weights")
-    k = weights.where(F.col("log_weight") > floor).count()
+    k = weights.where(F.col("log_weight") > floor).count() if draws is None else min(draws, weights.count())
     least = kth_largest(weights, "draw", k) if k else float("inf")
     return weighed.withColumn("draw", drawn).withColumn("accepted", F.col("draw") >= least)
 

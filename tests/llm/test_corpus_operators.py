@@ -244,6 +244,19 @@ def test_quality_on_held_out_labels(spark):
     assert all(found[i]["accepted"] == (not 300 <= i < 360) for i in found)
 
 
+def test_quality_draws_as_many_as_asked_and_others_with_another_seed(spark):
+    rng = random.Random(4)
+    rows = [(i, sentence(rng, rng.choice([60, 400])), "en") for i in range(300)]
+    rows += [(300 + i, " ".join(f"{w}%%%" for w in sentence(rng, 60).split()), "en") for i in range(60)]
+    docs = spark.createDataFrame([*rows, (360, "", "en"), (361, "word", "de")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i,) for i in range(0, 300, 2)], "doc_id long")
+    drawn = [{i for i, r in by_id(resample_quality(docs, labels, draws=100, unjudged=-50.0, seed=seed)).items() if r["accepted"]}
+             for seed in (1, 1, 2)]
+    assert drawn[0] == drawn[1] and 20 < len(drawn[0] - drawn[2]) < 100
+    assert all(len(ids) == 100 and max(ids) < 300 for ids in drawn)
+    assert all(r["accepted"] for r in resample_quality(docs, labels, draws=1000).collect())
+
+
 def test_quality_models_are_apart_for_every_language(spark):
     rng = random.Random(3)
     other = str.maketrans("abcdefgh", "stuvwxyz")
