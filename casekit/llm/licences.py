@@ -165,10 +165,12 @@ def licence_notices(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
         return bound(bigrams_of(F.slice(words, start + 1, template["length"])), compared)
 
     def runs(words: Column) -> Column:
+        # Start and template in one number, as distinct numbers are found in linear time and distinct structs aren't.
         starts = F.array_distinct(F.flatten(F.transform(words, lambda w, i: F.transform(
             F.filter(places, lambda a: a["word"] == w),
-            lambda a: F.struct(F.greatest(i - a["place"], F.lit(0)).alias("start"), a["template"].alias("template"))))))
-        every_run = F.transform(starts, lambda s: run(words, s["start"], F.get(templates, s["template"])))
+            lambda a: F.greatest(i - a["place"], F.lit(0)).cast("long") * len(TEMPLATES) + a["template"]))))
+        every_run = F.transform(starts, lambda s: run(
+            words, F.floor(s / len(TEMPLATES)).cast("int"), F.get(templates, (s % len(TEMPLATES)).cast("int"))))
         return bound(F.filter(every_run, lambda r: r["similarity"] >= threshold), lambda found: F.filter(
             found, lambda r: ~F.exists(found, lambda o: (o > r) & (-o["before"] < r["length"] - r["before"])
                                        & (-r["before"] < o["length"] - o["before"]))))
