@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 def file_stream(spark: SparkSession, folder: str, schema: str, files_glob: str | None = None,
                 fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over the files of ``folder`` (optionally only those whose
-    name matches ``files_glob``), oldest first."""
+    name matches ``files_glob``), oldest first.  ``folder`` may be a pattern."""
     reader = spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
     if files_glob:
         reader = reader.option("pathGlobFilter", files_glob)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casekit.session import scratch_path
+from casekit.sources.tables import table_files
 from casekit.streaming.files import append_files, file_stream, run_to_end, upsert_batches
 
 LOGIN_SCHEMA = "user_id long, time_stamp timestamp_ntz"
@@ -44,8 +45,8 @@ def login_stream_ingest(spark: SparkSession, data_dir: str, out_root: str | None
     """
     root = out_root or scratch_path(spark, "login-stream")
     for _ in range(2):
-        ingest_logins(spark, data_dir, f"{root}/table", f"{root}/rejects", f"{root}/checkpoint",
-                      "logins.parquet")
+        ingest_logins(spark, table_files(data_dir, "logins"), f"{root}/table", f"{root}/rejects",
+                      f"{root}/checkpoint")
     return spark.read.schema(TABLE_SCHEMA).parquet(f"{root}/table")
 
 
@@ -56,9 +57,10 @@ def _daily_upsert(root: str):
                              F.lit(batch_id).cast("long").alias("batch_id"))
         (pairs.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch_id").parquet(f"{root}/pairs"))
-        changed = pairs.select("day").distinct()
-        known = spark.read.schema("user_id long, n long, day date, batch_id long").parquet(
-            f"{root}/pairs").join(changed, "day", "left_semi")
+        written = spark.read.schema("user_id long, n long, day date, batch_id long").parquet(f"{root}/pairs")
+        # read back, since using the batch again would count its logins again
+        changed = written.where(F.col("batch_id") == batch_id).select("day").distinct()
+        known = written.join(changed, "day", "left_semi")
         latest = known.groupBy("day", "user_id").agg(F.max("n").alias("n"))
         daily = latest.groupBy("day").agg(F.sum("n").cast("long").alias("n_logins"),
                                           F.count("*").cast("long").alias("n_users"))
@@ -88,7 +90,7 @@ def login_stream_daily_counts(spark: SparkSession, data_dir: str, out_root: str
     """Logins and distinct active accounts per day, kept by a restartable stream."""
     root = out_root or scratch_path(spark, "login-daily")
     for _ in range(2):
-        daily_login_counts(spark, data_dir, root, "logins.parquet")
+        daily_login_counts(spark, table_files(data_dir, "logins"), root)
     return spark.read.schema(DAILY_SCHEMA).parquet(f"{root}/daily").select(
         "day", "n_logins", "n_users")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casekit.plans.logs import parse_lines
 from casekit.session import scratch_path
+from casekit.sources.tables import table_files
 from casekit.streaming.files import append_files, file_stream, run_to_end
 
 LINE_SCHEMA = "line_id long, line string"
@@ -35,6 +36,6 @@ def log_stream_etl(spark: SparkSession, data_dir: str, out_root: str | None = No
     """Long key-value table of accepted log lines, built by a restartable stream."""
     root = out_root or scratch_path(spark, "log-stream")
     for _ in range(2):
-        parse_log_stream(spark, data_dir, f"{root}/table", f"{root}/rejects",
-                         f"{root}/checkpoint", "device_logs.parquet")
+        parse_log_stream(spark, table_files(data_dir, "device_logs"), f"{root}/table", f"{root}/rejects",
+                         f"{root}/checkpoint")
     return spark.read.schema(KV_SCHEMA).parquet(f"{root}/table")

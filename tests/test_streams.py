@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from casekit.plans.logs import parse_lines
-from casekit.streaming.logins import (DAILY_SCHEMA, TABLE_SCHEMA, daily_login_counts,
-                                      ingest_logins)
-from casekit.streaming.logs import KV_SCHEMA, parse_log_stream
+from casekit.streaming.logins import (DAILY_SCHEMA, TABLE_SCHEMA, daily_login_counts, ingest_logins,
+                                      login_stream_daily_counts, login_stream_ingest)
+from casekit.streaming.logs import KV_SCHEMA, log_stream_etl, parse_log_stream
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +92,22 @@ def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
     assert len(list((tmp_path / "table" / "login_date=2024-03-01").glob("*.parquet"))) > 3
     assert len(list((tmp_path / "table" / "login_date=2024-03-02").glob("*.parquet"))) == 1
     assert spark.read.parquet(f"{tmp_path}/table").count() == 200_000
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_tables_of_one_or_many_files_are_streamed_whole(spark, tmp_path, files):
+    """A table may be a single file or a folder of files."""
+    def save(df, name):
+        if files > 1:
+            df.repartition(files).write.parquet(f"{tmp_path}/{name}.parquet")
+        else:
+            pq.write_table(df.toArrow(), f"{tmp_path}/{name}.parquet")
+
+    day = F.date_add(F.lit("2024-03-01").cast("date"), (F.col("id") % 2).cast("int"))
+    save(spark.range(60).select((F.col("id") % 6).alias("user_id"), day.cast("timestamp_ntz").alias("time_stamp")), "logins")
+    save(spark.range(9).select(F.col("id").alias("line_id"), F.lit("no log line").alias("line")), "device_logs")
+    assert login_stream_ingest(spark, str(tmp_path), f"{tmp_path}/ingest").count() == 60
+    daily = login_stream_daily_counts(spark, str(tmp_path), f"{tmp_path}/daily").orderBy("day").collect()
+    assert [(str(r["day"]), r["n_logins"], r["n_users"]) for r in daily] == [("2024-03-01", 30, 3), ("2024-03-02", 30, 3)]
+    log_stream_etl(spark, str(tmp_path), f"{tmp_path}/logs")
+    assert spark.read.parquet(f"{tmp_path}/logs/rejects").count() == 9
