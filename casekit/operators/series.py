@@ -130,7 +130,9 @@ def recursive_filter(df: DataFrame, b: np.ndarray, a: np.ndarray, series: str =
         starts = []
         for place, end in zip(blocks["_place"], blocks["_end"]):
             starts.append(state.ravel().tolist())
-            state = np.linalg.matrix_power(step, place + 1) @ state + np.reshape(end, state.shape)
+            # powers of this matrix cancel large numbers, which costs doubles half of their digits
+            power = np.linalg.matrix_power(step.astype(np.longdouble), place + 1)
+            state = (power @ state).astype(float) + np.reshape(end, state.shape)
         return pd.DataFrame({series: blocks[series].to_numpy(), "_block": blocks["_block"].to_numpy(), "_start": starts})
 
     def with_response(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
