@@ -15,6 +15,8 @@ from casekit.session import materialize
 from casekit.sources.tables import read_table
 
 TREES, DEPTH = 16, 4
+FIRST_TREES = 4
+FEWEST_LINKS = 20
 LEAST_DEPTH = 2
 REACH = 2
 NEAREST_ROWS = 4
@@ -77,6 +79,14 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
                                       "parity binary")
 
 
+def planted(nodes: DataFrame, trees: int) -> DataFrame:
+    """A row of each node for each of the first ``trees`` trees, with its part of the signature."""
+    paths = [F.struct(F.lit(t).alias("tree"), F.substring("signature", t * DEPTH * 4 + 1, DEPTH * 4).alias("path"))
+             for t in range(trees)]
+    return nodes.select("node", "size", "marks", "component", F.explode(F.array(*paths)).alias("t")).select(
+        "t.*", "node", "size", "marks", "component")
+
+
 def sorted_orders(forest: DataFrame, turn: int) -> DataFrame:
     """The rows of all trees, each tree sorted by signature, spread over tasks by range.
 
@@ -132,13 +142,6 @@ def candidates(forest: DataFrame, percent: int, turn: int = 0) -> DataFrame:
     return sorted_orders(forest, turn).mapInPandas(paired, "a long, b long").distinct()
 
 
-def one_each(pairs: DataFrame, turn: int) -> DataFrame:
-    """At most one pair, chosen at random, for each place of each node in the pairs."""
-    chance = F.xxhash64("a", "b", F.lit(turn))
-    by_b = pairs.groupBy("b").agg(F.min_by("a", chance).alias("a")).select("a", "b")
-    return by_b.unionByName(pairs.groupBy("a").agg(F.min_by("b", chance).alias("b"))).distinct()
-
-
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs with whether their whole shingle sets are similar enough, compared one pair at a time."""
     joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a").join(
@@ -298,8 +301,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     common prefix: where many texts share a prefix, only those that share a
     longer one are neighbours.  Links are confirmed on whole sets.  The next
     round looks past the texts already in one component and orders equal
-signatures anew; this ends when a round over all trees links nothing.  A component may thus be of
-    any size without its pairs being listed.  Last, all pairs still apart that
+    signatures anew; this ends when a round over all trees links few of its
+    pairs, at most one in ``FEWEST_LINKS``.  A component may thus be of any size
+    without its pairs being listed.  Last, all pairs still apart that
     share one of their first shingles, in an order with common ones last, are
     compared, so that every link is found.  Where many texts are almost similar
     enough, these are many.
@@ -315,13 +319,6 @@ signatures anew; this ends when a round over all trees links nothing.  A compone
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature"),
         F.first("marks").alias("marks"), F.first("parity").alias("parity")),
         "near-nodes")
-    trees = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), F.substring("signature", t * DEPTH * 4 + 1, DEPTH * 4).alias("path"))
-                                for t in range(TREES)]))
-    forest = nodes.select("node", "size", "marks", trees.alias("t")).select(
-        "t.*", "node", "size", "marks", F.col("node").alias("component"))
-    every = materialize(candidates(forest, percent), "near-candidates")
-    pairs = one_each(every, 0)
-    met = materialize(every.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-met")
 
     def as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -330,30 +327,29 @@ signatures anew; this ends when a round over all trees links nothing.  A compone
                 sets = [s.view(np.int64) for s in shingle_sets(texts[first:last], width)]
                 yield pd.DataFrame({"node": batch["doc_id"].iloc[first:last].to_numpy(), "shingles": sets})
 
-    def sets_of(wanted: DataFrame) -> DataFrame:
-        return materialize(texts.join(wanted, texts["doc_id"] == wanted["node"], "left_semi").dropDuplicates(
-            ["doc_id"]).mapInPandas(as_sets, "node long, shingles array<long>"), "near-sets")
+    def compared(pairs: DataFrame) -> DataFrame:
+        ends = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-ends")
+        sets = texts.join(ends, texts["doc_id"] == ends["node"], "left_semi").dropDuplicates(["doc_id"]).mapInPandas(
+            as_sets, "node long, shingles array<long>")
+        return materialize(confirmed(pairs, materialize(sets, "near-sets"), percent), "near-links")
 
-    sets = sets_of(met)
-    forest = materialize(forest.drop("component").join(met, "node", "left_semi"), "near-forest")
-    labels = met.select("node", F.col("node").alias("component"))
-    # The first look, at few neighbours each, joins most copies; from then on all neighbours are tried.
+    # The first look, in some of the trees, joins most copies, so that the others propose few pairs.
+    labels = nodes.select("node", F.col("node").alias("component"))
+    pairs = candidates(planted(nodes.withColumn("component", F.col("node")), FIRST_TREES), percent)
     tried, turn = None, 0
     while True:
-        results = materialize(confirmed(pairs, sets, percent), "near-links")
-        merged = merge(labels, results)
-        if merged is None and turn:
+        results = compared(materialize(pairs, "near-candidates"))
+        found = results.agg(F.count("*").alias("pairs"), F.count_if("linked").alias("links")).first()
+        labels = merge(labels, results) or labels
+        if turn and found["links"] * FEWEST_LINKS <= found["pairs"]:
             break
-        labels = labels if merged is None else merged
         tried = results.select("a", "b") if tried is None else tried.unionByName(results.select("a", "b"))
         turn += 1
-        pairs = candidates(forest.join(labels, "node"), percent, turn).join(tried, ["a", "b"], "left_anti")
-    components = materialize(nodes.join(labels, "node", "left").select(
-        "set_key", "node", "size", "parity", F.coalesce("component", "node").alias("component")), "near-apart")
+        pairs = candidates(planted(nodes.join(labels, "node"), TREES), percent, turn).join(tried, ["a", "b"], "left_anti")
+    components = materialize(nodes.join(labels, "node").select("set_key", "node", "size", "parity", "component"), "near-apart")
     pairs = materialize(possible_pairs(texts, components, width, percent), "near-possible")
-    ends = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-ends")
     labels = components.select("node", "component")
-    labels = merge(labels, confirmed(pairs, sets_of(ends), percent)) or labels
+    labels = merge(labels, compared(pairs)) or labels
     found = materialize(nodes.join(labels, "node").select("set_key", "component"), "near-components")
     own = nodes.select("set_key", F.col("node").alias("first"))
     return sketched.join(own, "set_key", "left").join(found, "set_key", "left").select(

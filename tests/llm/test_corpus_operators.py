@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
+from casekit.llm import near as near_module
 from casekit.llm.exact import drop_copies, exact_copies, where_listed
 from casekit.llm.licences import licence_notices
 from casekit.llm.mixing import mix_sources
@@ -275,3 +276,16 @@ def test_bitmap_finds_all_listed_values_and_few_others(spark):
     assert found.where("id % 5 = 0").count() == 8_000 and found.count() < 8_100 and found.columns == numbers.columns
     assert where_listed(numbers, "value", listed, listed=False).count() == 40_000 - found.count()
     assert where_listed(numbers, "value", listed.limit(0)).isEmpty()
+
+
+def test_a_group_of_near_copies_takes_two_rounds(spark, monkeypatch):
+    """What two rounds over sorted signatures leave apart is found by the exact join, not by more rounds."""
+    turns = []
+    candidates = near_module.candidates
+    monkeypatch.setattr(near_module, "candidates", lambda *args: turns.append(1) or candidates(*args))
+    # made-up texts: 60 that differ from one another in two words
+    words = [f"w{i}" for i in range(200)]
+    texts = [(k, " ".join(w if i != 3 * k else "changed" for i, w in enumerate(words))) for k in range(60)]
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {0} and len(found) == 60
+    assert len(turns) == 2
