@@ -278,14 +278,20 @@ def test_bitmap_finds_all_listed_values_and_few_others(spark):
     assert where_listed(numbers, "value", listed.limit(0)).isEmpty()
 
 
-def test_a_group_of_near_copies_takes_two_rounds(spark, monkeypatch):
-    """What two rounds over sorted signatures leave apart is found by the exact join, not by more rounds."""
+def test_search_ends_once_a_round_links_few_pairs(spark, monkeypatch):
+    """One link in 21 pairs is worth no further round, as the exact join finds what is left."""
     turns = []
-    candidates = near_module.candidates
-    monkeypatch.setattr(near_module, "candidates", lambda *args: turns.append(1) or candidates(*args))
-    # made-up texts: 60 that differ from one another in two words
-    words = [f"w{i}" for i in range(200)]
-    texts = [(k, " ".join(w if i != 3 * k else "changed" for i, w in enumerate(words))) for k in range(60)]
-    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
-    assert {r["component_id"] for r in found} == {0} and len(found) == 60
-    assert len(turns) == 2
+
+    def proposed(forest, percent, turn=0):
+        turns.append(turn)
+        pairs = [(k, k + 1) for k in range(1, 25)] + [(0, 25)] if turn == 0 else [(0, 1)] + [(k, k + 2) for k in range(2, 22)]
+        return spark.createDataFrame(pairs, "a long, b long")
+
+    monkeypatch.setattr(near_module, "candidates", proposed)
+    # made-up texts, of which only the first two are alike
+    rng = random.Random(3)
+    plain = [sentence(rng, 60) for _ in range(25)]
+    texts = list(enumerate([plain[0] + " more", *plain]))
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {0: 0, 1: 0} | {k: k for k in range(2, 26)}
+    assert turns == [0, 1]
