@@ -6,10 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casekit.llm.hashing import in_pieces, mix, shingle_hashes, word_hashes
+from casekit.llm.hashing import encoded, in_pieces, mix, shingle_hashes, word_hashes
 from casekit.operators.graph import connected_components
 from casekit.session import materialize
 from casekit.sources.tables import read_table
@@ -24,7 +24,7 @@ OVERLAP = 256
 PARITY_BITS = 1024
 SAMPLED = 16
 MOST_COMMON = 1_000_000
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 17
 MULTIPLIERS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -53,30 +53,57 @@ def parity(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount(places, minlength=PARITY_BITS) & 1).tobytes()
 
 
-def sketch(docs: DataFrame, width: int) -> DataFrame:
+def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
+    """Shingles that occur often in a sample of the texts, the rarest first."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, texts in encoded(batch["text"]):
+                values, counts = np.unique(np.concatenate(list(shingle_sets(texts, width))), return_counts=True)
+                yield pd.DataFrame({"shingle": values.view(np.int64), "n": counts})
+
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
+    often = sample.mapInPandas(counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 2")
+    found = often.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toPandas()
+    return found["shingle"].to_numpy(dtype=np.int64)[::-1].view(np.uint64)
+
+
+def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``n_shingles``, a 128-bit key of the shingle set, and the signature of every text.
 
     ``marks`` holds the lowest byte of each signature value, to estimate similarity with;
-    ``parity`` bounds it.
+    ``parity`` bounds it.  ``firsts`` are the first shingles of the set in one
+    order for all sets, common ones last.  Sets that are similar enough share
+    one of these, as what remains is too little.
     """
+    common = common_shingles(docs, width)
+    by_value = np.argsort(common)
+    shared = docs.sparkSession.sparkContext.broadcast((common[by_value], by_value + 1))
+
+    def firsts(shingles: np.ndarray) -> np.ndarray:
+        values, ranks = shared.value
+        if len(values):
+            at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
+            shingles = shingles[np.argsort(np.where(values[at] == shingles, ranks[at], 0), kind="stable")]
+        return shingles[:len(shingles) + 1 - -(-percent * len(shingles) // 100)].view(np.int64)
+
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [t.encode() for t in batch["text"]]
-            for first, last in in_pieces(texts):
-                sets = list(shingle_sets(texts[first:last], width))
+            for place, texts in encoded(batch["text"]):
+                sets = list(shingle_sets(texts, width))
                 full = [s for s in sets if len(s)]
                 rows = iter(signatures(full) if full else [])
                 own = [next(rows) if len(s) else None for s in sets]
                 yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].iloc[first:last], "n_shingles": [len(s) for s in sets],
+                    "doc_id": batch["doc_id"].iloc[place], "n_shingles": [len(s) for s in sets],
                     "set_key": [np.array([s.sum(), mix(s).sum()]).tobytes() if len(s) else None for s in sets],
                     "signature": [None if values is None else values.tobytes() for values in own],
                     "marks": [None if values is None else values.astype(np.uint8).tobytes() for values in own],
-                    "parity": [parity(s) if len(s) else None for s in sets]})
+                    "parity": [parity(s) if len(s) else None for s in sets],
+                    "firsts": [firsts(s) if len(s) else None for s in sets]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInPandas(sketched, f"doc_id {kind}, n_shingles long, set_key binary, signature binary, marks binary, "
-                                      "parity binary")
+                                      "parity binary, firsts array<long>")
 
 
 def planted(nodes: DataFrame, trees: int) -> DataFrame:
@@ -151,72 +178,35 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return common.select("a", "b", (100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).alias("linked"))
 
 
-def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
-    """Shingles that occur often in a sample of the texts, the rarest first."""
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [t.encode() for t in batch["text"]]
-            for first, last in in_pieces(texts):
-                values, counts = np.unique(np.concatenate(list(shingle_sets(texts[first:last], width))), return_counts=True)
-                yield pd.DataFrame({"shingle": values.view(np.int64), "n": counts})
-
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
-    often = sample.mapInPandas(counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 2")
-    found = often.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toPandas()
-    return found["shingle"].to_numpy(dtype=np.int64)[::-1].view(np.uint64)
-
-
 def least_shared(one: np.ndarray, two: np.ndarray, percent: int) -> np.ndarray:
     """How many shingles sets of these sizes must share to be similar enough."""
     return -(-percent * (one + two) // (100 + percent))
 
 
-def prefix_rows(texts: DataFrame, components: DataFrame, width: int, percent: int) -> DataFrame:
-    """The first shingles of each node's set in one order for all sets, common ones last.
+def prefix_rows(components: DataFrame) -> DataFrame:
+    """A row for each of a node's first shingles that a node of another component has among its own.
 
-    Sets that are similar enough share one of these, as what remains is too
-    little.  ``place`` is the shingle's place in the whole set.
+    ``place`` is the shingle's place in the whole set, and ``before`` counts
+    the node's rows before it.
     """
-    common = common_shingles(texts, width)
-    by_value = np.argsort(common)
-    shared = texts.sparkSession.sparkContext.broadcast((common[by_value], by_value + 1))
-
-    def firsts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        values, ranks = shared.value
-        for batch in batches:
-            texts = [t.encode() for t in batch["text"]]
-            for first, last in in_pieces(texts):
-                found = []
-                for shingles in shingle_sets(texts[first:last], width):
-                    if len(values):
-                        at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
-                        rank = np.where(values[at] == shingles, ranks[at], 0)
-                        shingles = shingles[np.argsort(rank, kind="stable")]
-                    found.append(shingles[:len(shingles) + 1 - -(-percent * len(shingles) // 100)].tobytes())
-                yield pd.DataFrame({"node": batch["doc_id"].iloc[first:last], "firsts": found})
-
-    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts = batch["firsts"].map(len).to_numpy() // 8
-            rows = np.repeat(np.arange(len(batch)), counts)
-            yield pd.DataFrame({"shingle": np.frombuffer(b"".join(batch["firsts"]), dtype=np.int64),
-                                "place": np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts),
-                                **{c: batch[c].to_numpy()[rows] for c in ("node", "component", "size")}})
-
-    known = texts.where("doc_id is not null").mapInPandas(firsts, "node long, firsts binary")
-    return known.join(components.select("node", "component", "size"), "node").mapInPandas(
-        spread, "shingle long, place int, node long, component long, size int")
+    of_shingle, of_node = Window.partitionBy("shingle"), Window.partitionBy("node").orderBy("place")
+    rows = components.select("node", "component", "size", F.posexplode("firsts").alias("place", "shingle"))
+    met = rows.withColumn("least", F.min("component").over(of_shingle)).withColumn(
+        "most", F.max("component").over(of_shingle)).where("least < most").drop("least", "most")
+    return met.withColumn("before", F.row_number().over(of_node) - 1).join(components.select("node", "parity"), "node")
 
 
 def pairs_apart(rows: pd.DataFrame, percent: int) -> Iterator[pd.DataFrame]:
     """Each pair of different components once for every first shingle the two have in common.
 
-    Left out are pairs whose places of it are too far apart for enough others
-    to be shared before and after it.  ``rows`` are sorted by shingle and
-    component.
+    Left out are pairs that can't share enough others before and after it, and
+    pairs whose parities differ in too many places.  What a set has before a
+    first shingle of another can only be shared if both have a row for it.
+    ``rows`` are sorted by shingle and component.
     """
     shingle, component, node = (rows[c].to_numpy() for c in ("shingle", "component", "node"))
-    size, place = rows["size"].to_numpy(dtype=np.int64), rows["place"].to_numpy(dtype=np.int64)
+    size, place, before = (rows[c].to_numpy(dtype=np.int64) for c in ("size", "place", "before"))
+    odd = np.frombuffer(b"".join(rows["parity"]), dtype=np.uint64).reshape(len(rows), PARITY_BITS // 64)
     new = shingle[1:] != shingle[:-1]
 
     def ends(changes: np.ndarray) -> np.ndarray:
@@ -232,15 +222,17 @@ def pairs_apart(rows: pd.DataFrame, percent: int) -> Iterator[pd.DataFrame]:
         stop = max(start + 1, int(np.searchsorted(totals, done + PAIRS_AT_ONCE, "right")))
         a = np.repeat(np.arange(start, stop), counts[start:stop])
         b = firsts[a] + np.arange(len(a)) - (totals[a] - counts[a] - done)
-        most = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
-        able = most >= least_shared(size[a], size[b], percent)
-        a, b = a[able], b[able]
+        most = np.minimum(before[a], before[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
+        least = least_shared(size[a], size[b], percent)
+        a, b, least = (of_pair[most >= least] for of_pair in (a, b, least))
+        alike = np.bitwise_count(odd[a] ^ odd[b]).sum(axis=1) <= size[a] + size[b] - 2 * least
+        a, b = a[alike], b[alike]
         a, b = np.where(node[a] < node[b], a, b), np.where(node[a] < node[b], b, a)
         yield pd.DataFrame({"a": node[a], "b": node[b], "size_a": size[a], "size_b": size[b]})
         start = stop
 
 
-def possible_pairs(texts: DataFrame, components: DataFrame, width: int, percent: int) -> DataFrame:
+def possible_pairs(components: DataFrame, percent: int) -> DataFrame:
     """All pairs of different components that can be similar enough; none that is gets lost.
 
     Of two sets, consider the one whose first shingles end earlier in the
@@ -261,22 +253,12 @@ def possible_pairs(texts: DataFrame, components: DataFrame, width: int, percent:
         if held:
             yield from pairs_apart(pd.concat(held, ignore_index=True), percent)
 
-    def bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch[c]), dtype=np.uint64).reshape(len(batch), -1) for c in ("odd_a", "odd_b"))
-            size_a, size_b = batch["size_a"].to_numpy(), batch["size_b"].to_numpy()
-            most = size_a + size_b - 2 * least_shared(size_a, size_b, percent)
-            yield batch.loc[np.bitwise_count(one ^ two).sum(axis=1) <= most, ["a", "b"]]
-
-    n = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = prefix_rows(texts, components, width, percent).repartition(n, "shingle").sortWithinPartitions("shingle", "component")
+    n = int(components.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = prefix_rows(components).repartition(n, "shingle").sortWithinPartitions("shingle", "component")
     least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
     rest = F.ceil(percent * F.greatest("size_a", "size_b") / 100) - 1
-    pairs = rows.mapInPandas(paired, "a long, b long, size_a long, size_b long").groupBy("a", "b", "size_a", "size_b").agg(
-        F.count("*").alias("shared")).where(F.col("shared") + rest >= least)
-    for end in ("a", "b"):
-        pairs = pairs.join(components.select(F.col("node").alias(end), F.col("parity").alias(f"odd_{end}")), end)
-    return pairs.mapInPandas(bounded, "a long, b long")
+    return rows.mapInPandas(paired, "a long, b long, size_a long, size_b long").groupBy("a", "b", "size_a", "size_b").agg(
+        F.count("*").alias("shared")).where(F.col("shared") + rest >= least).select("a", "b")
 
 
 def merge(labels: DataFrame, results: DataFrame) -> DataFrame | None:
@@ -314,18 +296,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     ``kept``, true for that smallest id.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    sketched = materialize(sketch(texts, width), "near-sketches")
+    sketched = materialize(sketch(texts, width, percent), "near-sketches")
     nodes = materialize(sketched.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature"),
-        F.first("marks").alias("marks"), F.first("parity").alias("parity")),
-        "near-nodes")
+        F.first("marks").alias("marks"), F.first("parity").alias("parity"),
+        F.first("firsts").alias("firsts")), "near-nodes")
 
     def as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [t.encode() for t in batch["text"]]
-            for first, last in in_pieces(texts):
-                sets = [s.view(np.int64) for s in shingle_sets(texts[first:last], width)]
-                yield pd.DataFrame({"node": batch["doc_id"].iloc[first:last].to_numpy(), "shingles": sets})
+            for place, texts in encoded(batch["text"]):
+                sets = [s.view(np.int64) for s in shingle_sets(texts, width)]
+                yield pd.DataFrame({"node": batch["doc_id"].iloc[place].to_numpy(), "shingles": sets})
 
     def compared(pairs: DataFrame) -> DataFrame:
         ends = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-ends")
@@ -346,8 +327,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         tried = results.select("a", "b") if tried is None else tried.unionByName(results.select("a", "b"))
         turn += 1
         pairs = candidates(planted(nodes.join(labels, "node"), TREES), percent, turn).join(tried, ["a", "b"], "left_anti")
-    components = materialize(nodes.join(labels, "node").select("set_key", "node", "size", "parity", "component"), "near-apart")
-    pairs = materialize(possible_pairs(texts, components, width, percent), "near-possible")
+    components = materialize(nodes.join(labels, "node").select("node", "size", "parity", "firsts", "component"), "near-apart")
+    pairs = materialize(possible_pairs(components, percent), "near-possible")
     labels = components.select("node", "component")
     labels = merge(labels, compared(pairs)) or labels
     found = materialize(nodes.join(labels, "node").select("set_key", "component"), "near-components")

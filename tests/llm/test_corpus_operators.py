@@ -97,6 +97,23 @@ def test_near_duplicates(docs, texts):
     assert near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_texts_of_one_template_are_not_listed_in_pairs(spark):
+    """Made-up texts that each differ from a template in five places; the last two differ from each other in one."""
+    rng = random.Random(8)
+    template = sentence(rng, 150).split()
+
+    def changed(words: list[str], places: list[int]) -> list[str]:
+        return [sentence(rng, 3).replace(" ", "") if i in places else w for i, w in enumerate(words)]
+
+    texts = [changed(template, [k + rng.randrange(20) for k in range(10, 140, 26)]) for _ in range(400)]
+    texts.append(changed(texts[-1], [75]))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    nodes = near_module.sketch(docs, 4, 80).selectExpr("doc_id node", "doc_id component", "n_shingles size", "parity", "firsts")
+    rows = near_module.prefix_rows(nodes).toPandas().sort_values(["shingle", "component"], ignore_index=True)
+    listed = {(a, b) for pairs in near_module.pairs_apart(rows, 80) for a, b in zip(pairs["a"], pairs["b"])}
+    assert (399, 400) in listed and len(listed) < 10
+
+
 def test_near_duplicates_among_many_texts_of_one_template(spark):
     rng = random.Random(8)
     template, rows = sentence(rng, 200).split(), []
