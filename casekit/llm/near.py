@@ -190,10 +190,11 @@ def prefix_rows(components: DataFrame) -> DataFrame:
     the node's rows before it.
     """
     of_shingle, of_node = Window.partitionBy("shingle"), Window.partitionBy("node").orderBy("place")
-    rows = components.select("node", "component", "size", F.posexplode("firsts").alias("place", "shingle"))
+    rows = components.select("node", "component", F.posexplode("firsts").alias("place", "shingle"))
     met = rows.withColumn("least", F.min("component").over(of_shingle)).withColumn(
         "most", F.max("component").over(of_shingle)).where("least < most").drop("least", "most")
-    return met.withColumn("before", F.row_number().over(of_node) - 1).join(components.select("node", "parity"), "node")
+    return met.withColumn("before", F.row_number().over(of_node) - 1).join(
+        components.select("node", "size", "parity"), "node")
 
 
 def pairs_apart(rows: pd.DataFrame, percent: int) -> Iterator[pd.DataFrame]:
@@ -263,13 +264,14 @@ def possible_pairs(components: DataFrame, percent: int) -> DataFrame:
 
 def merge(labels: DataFrame, results: DataFrame) -> DataFrame | None:
     """``labels`` with the components joined that the linked pairs connect; None if there are none."""
-    links = materialize(results.where("linked").join(labels.toDF("a", "src"), "a").join(labels.toDF("b", "dst"), "b")
+    ends = labels.select("node", "component")
+    links = materialize(results.where("linked").join(ends.toDF("a", "src"), "a").join(ends.toDF("b", "dst"), "b")
                         .select("src", "dst").distinct(), "near-merges")
     if links.isEmpty():
         return None
     merged = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
     return materialize(labels.join(merged.toDF("component", "least"), "component", "left").select(
-        "node", F.coalesce("least", "component").alias("component")), "near-labels")
+        "node", "row", F.coalesce("least", "component").alias("component")), "near-labels")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -296,11 +298,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     ``kept``, true for that smallest id.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    sketched = materialize(sketch(texts, width, percent), "near-sketches")
+    # Sketches are several times as large as all else, so they are written once and looked up by row.
+    sketched = materialize(sketch(texts, width, percent).withColumn("row", F.monotonically_increasing_id()), "near-sketches")
     nodes = materialize(sketched.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature"),
-        F.first("marks").alias("marks"), F.first("parity").alias("parity"),
-        F.first("firsts").alias("firsts")), "near-nodes")
+        F.min(F.struct("doc_id", "row")).alias("first")).select(
+        "set_key", F.col("first.doc_id").alias("node"), "first.row"), "near-nodes")
+
+    def with_sketches(labels: DataFrame) -> DataFrame:
+        return labels.join(sketched.select("row", F.col("n_shingles").alias("size"), "signature", "marks", "parity", "firsts"), "row")
 
     def as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -315,8 +320,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         return materialize(confirmed(pairs, materialize(sets, "near-sets"), percent), "near-links")
 
     # The first look, in some of the trees, joins most copies, so that the others propose few pairs.
-    labels = nodes.select("node", F.col("node").alias("component"))
-    pairs = candidates(planted(nodes.withColumn("component", F.col("node")), FIRST_TREES), percent)
+    labels = nodes.select("node", "row", F.col("node").alias("component"))
+    pairs = candidates(planted(with_sketches(labels), FIRST_TREES), percent)
     tried, turn = None, 0
     while True:
         results = compared(materialize(pairs, "near-candidates"))
@@ -326,12 +331,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
             break
         tried = results.select("a", "b") if tried is None else tried.unionByName(results.select("a", "b"))
         turn += 1
-        pairs = candidates(planted(nodes.join(labels, "node"), TREES), percent, turn).join(tried, ["a", "b"], "left_anti")
-    components = materialize(nodes.join(labels, "node").select("node", "size", "parity", "firsts", "component"), "near-apart")
-    pairs = materialize(possible_pairs(components, percent), "near-possible")
-    labels = components.select("node", "component")
+        pairs = candidates(planted(with_sketches(labels), TREES), percent, turn).join(tried, ["a", "b"], "left_anti")
+    pairs = materialize(possible_pairs(with_sketches(labels), percent), "near-possible")
     labels = merge(labels, compared(pairs)) or labels
-    found = materialize(nodes.join(labels, "node").select("set_key", "component"), "near-components")
+    found = materialize(nodes.join(labels.select("node", "component"), "node").select("set_key", "component"), "near-components")
     own = nodes.select("set_key", F.col("node").alias("first"))
     return sketched.join(own, "set_key", "left").join(found, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")).withColumn(

@@ -114,6 +114,24 @@ def test_texts_of_one_template_are_not_listed_in_pairs(spark):
     assert (399, 400) in listed and len(listed) < 10
 
 
+def test_near_duplicates_write_sketches_once(spark, monkeypatch):
+    """Sketches are the largest of the tables that the search writes."""
+    written, write = [], near_module.materialize
+
+    def noted(df, purpose):
+        written.extend(column for column in df.columns if column in ("signature", "marks", "parity", "firsts"))
+        return write(df, purpose)
+
+    monkeypatch.setattr(near_module, "materialize", noted)
+    rng = random.Random(2)
+    texts = [sentence(rng, 40) for _ in range(5)]
+    rows = [(7, texts[0]), (3, texts[0] + " more"), (3, texts[0] + " more"), (None, texts[1]), *enumerate(texts[2:], 10)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found) == [
+        (0, 0), (3, 3), (3, 3), (7, 3), (10, 10), (11, 11), (12, 12)]
+    assert sorted(written) == ["firsts", "marks", "parity", "signature"]
+
+
 def test_near_duplicates_among_many_texts_of_one_template(spark):
     rng = random.Random(8)
     template, rows = sentence(rng, 200).split(), []
